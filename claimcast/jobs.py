@@ -28,11 +28,13 @@ from claimcast.operators.ordering import number_rows_in_policy
 from claimcast.operators.policy_facts import policy_facts
 from claimcast.operators.tiers import code_groups, code_volume, volume_tiers
 from claimcast.plans import preprocess, reports
-from claimcast.schema import AMOUNT_COLUMNS, LEDGER_COLUMNS
+from claimcast.schema import AMOUNT_COLUMNS, LEDGER_COLUMNS, LOADED_AT
 from claimcast.session import job_folder, table_path
 from claimcast.settings import DEFAULT_SETTINGS
 from claimcast.sources import exports as export_parsing
 from claimcast.sources.ledger import read_ledger, read_restatements
+from claimcast.streaming import jobs as stream_jobs
+from claimcast.streaming import replay
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -486,3 +488,68 @@ def rescore_with_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger, without retraining."""
     fitted = _models(spark, data_dir)
     return _scores(spark, _policy_table(spark, data_dir, restated=True), fitted)
+
+
+# Streaming -------------------------------------------------------------------------------------
+
+
+def _replayed(spark: SparkSession, df: DataFrame, time_col: str, folder: str, slices: int) -> DataFrame:
+    files = replay.stage_arrivals(df, time_col, f"{folder}/landing", slices)
+    return replay.arrivals(spark, f"{folder}/landing", df.schema, files)
+
+
+def ingest_exports_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the export files in arrival order through the export parser into a ledger table and
+    a quarantine table, and returns the ledger table after the whole stream."""
+    folder = job_folder(spark, "export_ingest")
+    exports = _exports(spark, data_dir)
+    stream = _replayed(spark, exports, "exported_at", folder, slices=4)
+    stream_jobs.run_export_ingest(stream, folder)
+    ledger = stream_jobs.ingested_ledger(spark, folder)
+    if ledger is None:
+        return export_parsing.parse_exports(exports.limit(0))[0]
+    return ledger.select("export_id", "record_no", *LEDGER_COLUMNS)
+
+
+def stream_ledger_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the ledger in load order, keeping each distinct row once with its first load time."""
+    folder = job_folder(spark, "ledger_dedup_stream")
+    stream = _replayed(spark, _raw(spark, data_dir), LOADED_AT, folder, slices=8)
+    stream_jobs.run_ledger_dedup(stream, folder)
+    return stream_jobs.deduped_ledger(spark, folder)
+
+
+def stream_policy_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the ledger in load order, keeping each policy's three flags current."""
+    folder = job_folder(spark, "policy_flags_stream")
+    stream = _replayed(spark, _raw(spark, data_dir), LOADED_AT, folder, slices=8)
+    stream_jobs.run_policy_flags(stream, folder)
+    return stream_jobs.current_policy_flags(spark, folder)
+
+
+def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the ledger in load order, keeping row and policy counts per transaction date and type."""
+    folder = job_folder(spark, "daily_activity_stream")
+    stream = _replayed(spark, _raw(spark, data_dir), LOADED_AT, folder, slices=8)
+    stream_jobs.run_daily_activity(stream, folder)
+    return stream_jobs.current_daily_activity(spark, folder)
+
+
+def stream_restatements_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams restatements in restated_at order into the restatement log and returns the merged
+    ledger after the whole stream."""
+    folder = job_folder(spark, "restatements_stream")
+    stream = _replayed(spark, _restatements(spark, data_dir), "restated_at", folder, slices=4)
+    stream_jobs.run_restatement_log(stream, folder)
+    return stream_jobs.merged_ledger(spark, _raw(spark, data_dir), folder)
+
+
+def stream_score_new_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the ledger in load order and scores, with the stored models, every policy that gets a
+    new eligible term row in a batch; returns each policy's latest scores."""
+    fitted = _models(spark, data_dir)
+    policies = _policy_table(spark, data_dir)
+    folder = job_folder(spark, "term_scoring_stream")
+    stream = _replayed(spark, _raw(spark, data_dir), LOADED_AT, folder, slices=4)
+    stream_jobs.run_term_scoring(stream, fitted, lambda ids: policies.join(ids, "policy_id", "left_semi"), folder)
+    return stream_jobs.latest_scores(spark, folder)
