@@ -133,3 +133,123 @@ WHERE c.policy_id NOT IN (SELECT policy_id FROM cancelled)
   AND c.claim_date_of_loss IS NULL
   AND (c.policy_start_date IS NULL OR c.policy_end_date IS NULL OR c.policy_start_date <> c.policy_end_date)
 """
+
+
+def _first_value(c: str) -> str:
+    return (
+        f"(min(struct_pack(n := policy_transaction_date IS NULL, d := coalesce(policy_transaction_date, DATE '9999-12-31'), v := {_q(c)})) "
+        f"FILTER (WHERE {_q(c)} IS NOT NULL)).v AS {_q(c)}"
+    )
+
+
+def _first_per_policy_sql() -> str:
+    from claimcast.schema import FIRST_PER_POLICY_COLUMNS, POLICY_FACT_COLUMNS
+
+    parts = []
+    for c in FIRST_PER_POLICY_COLUMNS[1:]:
+        parts.append(f"max({_q(c)}) AS {_q(c)}" if c in POLICY_FACT_COLUMNS else _first_value(c))
+    return f"SELECT policy_id, {', '.join(parts)} FROM ({TERM_TABLE_SQL}) AS t GROUP BY policy_id"
+
+
+# One row per policy of the term table, each column's first non-null value by transaction date.
+FIRST_PER_POLICY_SQL = _first_per_policy_sql()
+
+_FILLED = ", ".join(
+    f"coalesce({_q(c)}, 0) AS {_q(c)}" if c in NUMERIC_COLUMNS else _q(c) for c in LEDGER_COLUMNS
+) + ", loaded_at"
+_LOWERED = ", ".join(f"lower({_q(c)}) AS {_q(c)}" if c in STRING_COLUMNS else _q(c) for c in LEDGER_COLUMNS) + ", loaded_at"
+_LAG_CLAIMS = "SELECT policy_id, CAST(claim_date_of_loss - policy_start_date AS INTEGER) AS lag_days, garaging_city FROM c WHERE transaction_type = 'claim' AND policy_start_date IS NOT NULL AND claim_date_of_loss IS NOT NULL"
+_FLAG_SUM = "CAST(sum(CASE WHEN {0} = 1 THEN 1 ELSE 0 END) AS BIGINT)"
+_SEGMENTS = [
+    "transaction_type", "policy_start_dow", "policy_start_month", "policy_coverages_desc", "rating_program", "term",
+    "term_length", "prior_insurance_limits", "payplan_description", "agency_type", "commission_type", "signing_method",
+    "driver_one_gender", "driver_one_marital_status", "territory_group", "age_bucket", "prior_insurance_group",
+    "agency_code_group", "garaging_city_bucket",
+]
+_SEGMENT_UNION = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS segment_column, CAST({_q(c)} AS VARCHAR) AS segment_value, has_claim_first_14, has_endorsement_first_7, has_claim_last_14 FROM p"
+    for c in _SEGMENTS
+)
+_ALL_COLS = [*LEDGER_COLUMNS, "loaded_at"]
+_PROFILE_UNION = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({_q(c)}) AS nulls, count(DISTINCT {_q(c)}) AS distinct_values FROM policy_txns"
+    for c in _ALL_COLS
+)
+_RESTATED_LATEST = """
+SELECT policy_id, arg_max(restatement_id, (restated_at, restatement_id)) AS rid, max((restated_at, restatement_id))[1] AS at,
+       count(*) AS restatements
+FROM (SELECT policy_id, restatement_id, max(restated_at) AS restated_at FROM policy_restatements GROUP BY 1, 2) AS h
+GROUP BY policy_id
+"""
+_LEDGER_COLS = ", ".join(_q(c) for c in LEDGER_COLUMNS)
+_MERGED_SQL = f"""
+SELECT {_LEDGER_COLS}, CAST(NULL AS BIGINT) AS restatement_id, loaded_at AS as_of FROM policy_txns
+WHERE policy_id IS NULL OR policy_id NOT IN (SELECT policy_id FROM ({_RESTATED_LATEST}) AS l)
+UNION ALL
+SELECT {', '.join('r.' + _q(c) for c in LEDGER_COLUMNS)}, r.restatement_id, r.restated_at AS as_of
+FROM policy_restatements AS r JOIN ({_RESTATED_LATEST}) AS l ON r.policy_id = l.policy_id AND r.restatement_id = l.rid
+"""
+_WITH_C = f"WITH c AS ({CLEANED_LEDGER_SQL})"
+_WITH_P = f"WITH p AS ({FIRST_PER_POLICY_SQL})"
+_SPLIT = "CASE WHEN CAST(('0x' || substr(md5('123:' || CAST(policy_id AS VARCHAR)), 1, 8)) AS BIGINT) % 10000 < 4000 THEN 'test' ELSE 'train' END"
+_FACT = f"WITH f AS ({POLICY_FACTS_SQL})"
+
+ORACLES: dict[str, str] = {
+    "dedup_rows": f"SELECT DISTINCT {_COLS} FROM policy_txns",
+    "fill_missing": f"SELECT {_FILLED} FROM policy_txns",
+    "lowercase_strings": f"SELECT {_LOWERED} FROM policy_txns",
+    "cast_to_int": "SELECT policy_id, "
+    + ", ".join(f"CAST(trunc(coalesce({c}, 0)) AS BIGINT) AS {c}" for c in ("written_premium_total", "written_premium_incr", "usage_index_min", "usage_index_max", "usage_index_avg"))
+    + " FROM policy_txns",
+    "relabel_claims": "SELECT policy_id, policy_transaction_date, claim_date_of_loss, CASE WHEN claim_date_of_loss IS NOT NULL THEN 'claim' ELSE transaction_type END AS transaction_type FROM policy_txns",
+    "days_between": "SELECT policy_id, policy_transaction_date, policy_start_date, CAST(policy_transaction_date - policy_start_date AS INTEGER) AS days FROM policy_txns",
+    "start_calendar_parts": "SELECT DISTINCT policy_start_date, strftime(policy_start_date, '%A') AS policy_start_dow, strftime(policy_start_date, '%B') AS policy_start_month FROM policy_txns WHERE policy_start_date IS NOT NULL",
+    "age_bucket": f"SELECT driver_one_age, {_AGE.replace('driver_one_age', 'coalesce(driver_one_age, 0)')} AS age_bucket FROM (SELECT DISTINCT driver_one_age FROM policy_txns) AS a",
+    "city_bucket": f"SELECT garaging_city, {_CITY.replace('garaging_city', 'lower(garaging_city)')} AS garaging_city_bucket FROM (SELECT DISTINCT garaging_city FROM policy_txns) AS a",
+    "prior_insurer_group": f"SELECT prior_insurance_company, {_INSURER.replace('prior_insurance_company', 'lower(prior_insurance_company)')} AS prior_insurance_group FROM (SELECT DISTINCT prior_insurance_company FROM policy_txns) AS a",
+    "written_premium": f"SELECT written_premium_total, written_premium_incr, {_PREMIUM} AS written_premium_amt FROM (SELECT DISTINCT coalesce(written_premium_total, 0) AS written_premium_total, coalesce(written_premium_incr, 0) AS written_premium_incr FROM policy_txns) AS a",
+    "early_endorsement_flag": f"{_FACT} SELECT policy_id, has_endorsement_first_7 FROM f",
+    "early_claim_flag": f"{_FACT} SELECT policy_id, has_claim_first_14 FROM f",
+    "late_claim_flag": f"{_FACT} SELECT policy_id, has_claim_last_14 FROM f",
+    "second_address_flag": f"{_FACT} SELECT policy_id, has_garaging_address_2 FROM f",
+    "address_count": f"{_FACT} SELECT policy_id, garaging_address_count FROM f",
+    "endorsements_before_first_claim": f"{_FACT} SELECT policy_id, min_endorse_count FROM f",
+    "endorsements_before_last_claim": f"{_FACT} SELECT policy_id, max_endorse_count FROM f",
+    "claim_features": f"{_FACT} SELECT policy_id, min_endorse_count, max_endorse_count, garaging_address_count FROM f",
+    "stream_policy_flags": f"{_FACT} SELECT policy_id, has_endorsement_first_7, has_claim_first_14, has_claim_last_14 FROM f",
+    "volume_share": f"SELECT code_column, code, policies, share FROM ({CODE_TIERS_SQL}) AS t",
+    "equal_width_tier": f"SELECT code_column, code, policies, tier FROM ({CODE_TIERS_SQL}) AS t",
+    "territory_group": f"WITH c AS ({CLEANED_LEDGER_SQL}), t AS ({CODE_TIERS_SQL}) SELECT DISTINCT c.policy_id, c.territory_code, 'decile_' || CAST(t.tier AS VARCHAR) AS territory_group FROM c LEFT JOIN t ON t.code_column = 'territory_code' AND t.code = CAST(c.territory_code AS VARCHAR)",
+    "agency_group": f"WITH c AS ({CLEANED_LEDGER_SQL}), t AS ({CODE_TIERS_SQL}) SELECT DISTINCT c.policy_id, c.agency_code, CASE WHEN c.agency_code IS NOT NULL THEN 'decile_' || CAST(t.tier AS VARCHAR) END AS agency_code_group FROM c LEFT JOIN t ON t.code_column = 'agency_code' AND t.code = c.agency_code",
+    "drop_flat_cancels": f"{_WITH_C} SELECT * FROM c WHERE policy_id NOT IN (SELECT policy_id FROM c WHERE transaction_type = 'cancel' AND policy_transaction_date = policy_start_date)",
+    "eligible_terms": f"SELECT {_COLS} FROM ({TERM_TABLE_SQL}) AS t",
+    "term_features": f"SELECT policy_id, policy_transaction_date, transaction_type, written_premium_amt, policy_start_dow, policy_start_month FROM ({TERM_TABLE_SQL}) AS t",
+    "first_per_policy": FIRST_PER_POLICY_SQL,
+    "early_claim_rate_by_age": f"{_WITH_P} SELECT age_bucket, count(*) AS policies, {_FLAG_SUM.format('has_claim_first_14')} AS early_claims, {_FLAG_SUM.format('has_claim_first_14')} / count(*) AS rate FROM p GROUP BY age_bucket",
+    "flag_rates_by_segment": f"{_WITH_P}, s AS ({_SEGMENT_UNION}) SELECT segment_column, segment_value, count(*) AS policies, {_FLAG_SUM.format('has_claim_first_14')} AS early_claims, {_FLAG_SUM.format('has_endorsement_first_7')} AS early_endorsements, {_FLAG_SUM.format('has_claim_last_14')} AS late_claims FROM s GROUP BY 1, 2",
+    "agency_tier_report": f"{_WITH_P} SELECT agency_code_group, count(*) AS policies, {_FLAG_SUM.format('has_claim_first_14')} AS early_claims, {_FLAG_SUM.format('has_endorsement_first_7')} AS early_endorsements, avg(written_premium_amt) AS avg_written_premium FROM p GROUP BY 1",
+    "policy_summary": f"{_WITH_C} SELECT policy_id, count(*) AS rows, CAST(count(DISTINCT policy_start_date) AS INTEGER) AS terms, min(policy_start_date) AS first_start, max(policy_end_date) AS last_end, count(effective_date_endorsement) AS endorsements, CAST(sum(CASE WHEN transaction_type = 'claim' THEN 1 ELSE 0 END) AS BIGINT) AS claims, CAST(sum(CASE WHEN transaction_type = 'cancel' THEN 1 ELSE 0 END) AS BIGINT) AS cancels, sum(written_premium_incr) AS premium_change FROM c GROUP BY policy_id",
+    "claim_lag_profile": f"{_WITH_C}, l AS ({_LAG_CLAIMS}) SELECT lag_days, count(*) AS claim_rows, count(DISTINCT policy_id) AS policies FROM l GROUP BY 1",
+    "endorsement_lag_profile": f"{_WITH_C} SELECT CAST(effective_date_endorsement - policy_start_date AS INTEGER) AS lag_days, count(*) AS endorsement_rows, count(DISTINCT policy_id) AS policies FROM c WHERE policy_start_date IS NOT NULL AND effective_date_endorsement IS NOT NULL GROUP BY 1",
+    "term_volume_by_month": f"SELECT CAST(date_trunc('month', policy_start_date) AS DATE) AS start_month, transaction_type, count(*) AS terms, count(DISTINCT policy_id) AS policies, coalesce(sum(written_premium_amt), 0) AS written_premium FROM ({TERM_TABLE_SQL}) AS t GROUP BY 1, 2",
+    "validate_ledger": "SELECT 'null_policy_id' AS rule, count(*) FILTER (WHERE policy_id IS NULL) AS failing_rows FROM policy_txns UNION ALL SELECT 'null_start_date', count(*) FILTER (WHERE policy_start_date IS NULL) FROM policy_txns UNION ALL SELECT 'null_transaction_date', count(*) FILTER (WHERE policy_transaction_date IS NULL) FROM policy_txns UNION ALL SELECT 'end_before_start', count(*) FILTER (WHERE policy_end_date < policy_start_date) FROM policy_txns",
+    "ledger_profile": _PROFILE_UNION,
+    "late_rows_report": "SELECT strftime(loaded_at AT TIME ZONE 'UTC', '%Y-%m') AS load_month, count(*) AS rows, count(*) FILTER (WHERE CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) - policy_transaction_date > 30) AS late_rows, CAST(max(CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) - policy_transaction_date) AS INTEGER) AS max_lag_days FROM policy_txns GROUP BY 1",
+    "duplicate_report": f"SELECT (SELECT count(*) FROM policy_txns) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM policy_txns)) AS distinct_rows, (SELECT count(*) FROM (SELECT DISTINCT {_COLS} FROM policy_txns)) AS distinct_ledger_rows, (SELECT count(*) FROM policy_txns WHERE policy_id IS NULL) AS null_policy_id_rows",
+    "stream_ledger_dedup": f"SELECT {_COLS}, min(loaded_at) AS first_loaded_at FROM policy_txns GROUP BY ALL",
+    "stream_daily_activity": "SELECT policy_transaction_date AS activity_date, CASE WHEN claim_date_of_loss IS NOT NULL THEN 'claim' ELSE lower(transaction_type) END AS transaction_type, count(*) AS rows, count(DISTINCT policy_id) AS policies FROM policy_txns GROUP BY 1, 2",
+    "apply_restatements": _MERGED_SQL,
+    "stream_restatements_merge": _MERGED_SQL,
+    "restatement_audit": f"""
+WITH l AS ({_RESTATED_LATEST})
+SELECT l.policy_id, CAST(l.restatements AS INTEGER) AS restatements,
+  (SELECT count(*) FROM policy_txns t WHERE t.policy_id = l.policy_id) AS original_rows,
+  l.rid AS latest_restatement_id, l.at AS latest_restated_at,
+  (SELECT count(*) FROM policy_restatements r WHERE r.restatement_id = l.rid AND r.policy_id = l.policy_id) AS restated_rows,
+  (SELECT count(*) FROM policy_txns t WHERE t.policy_id = l.policy_id AND t.loaded_at > l.at) AS late_original_rows
+FROM l""",
+    "sort_ledger": f"{_WITH_C} SELECT policy_id, policy_transaction_date, CAST(row_number() OVER (PARTITION BY policy_id ORDER BY policy_transaction_date NULLS LAST) AS INTEGER) AS row_in_policy FROM c",
+    "claims_split": f"{_WITH_P} SELECT policy_id, CAST(coalesce(has_claim_first_14, 0) AS INTEGER) AS label, {_SPLIT} AS split FROM p",
+    "endorsement_split": f"{_WITH_P} SELECT policy_id, CAST(coalesce(has_endorsement_first_7, 0) AS INTEGER) AS label, {_SPLIT} AS split FROM p",
+    "attach_scores": f"SELECT policy_id, policy_transaction_date, transaction_type, (policy_id % 1000) / 1000 AS claim_probability, CASE WHEN (policy_id % 1000) / 1000 > 0.5 THEN 1 ELSE 0 END AS claim_prediction, (policy_id % 997) / 997 AS endorsement_probability, CASE WHEN (policy_id % 997) / 997 > 0.5 THEN 1 ELSE 0 END AS endorsement_prediction FROM ({TERM_TABLE_SQL}) AS t",
+}

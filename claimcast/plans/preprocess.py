@@ -106,16 +106,16 @@ def first_per_policy(terms: DataFrame) -> DataFrame:
     """One row per policy: each column's first non-null value among the policy's term rows, in
     transaction-date order with null dates last; values may come from different rows.
 
-    ``min_by`` over a struct key is an ordinary aggregate with a partial step, so no sort of the term
-    table and no per-policy window is needed. A hash of the row breaks date ties deterministically."""
+    Each column is ``min`` over a struct (date is null, date, value) of its non-null rows, an ordinary
+    aggregate with a partial step, so no sort of the term table and no per-policy window is needed.
+    Rows tied on the date resolve to the smallest value, so the result never depends on row order."""
     date = F.col("policy_transaction_date")
-    order = F.struct(date.isNull().alias("d_null"), date.alias("d"), F.xxhash64(*[F.col(c) for c in terms.columns]).alias("h"))
-    keyed = terms.withColumn("_order", order)
     aggs = []
     for c in FIRST_PER_POLICY_COLUMNS[1:]:
         if c in POLICY_FACT_COLUMNS:
             # Same value on every row of the policy.
             aggs.append(F.max(c).alias(c))
         else:
-            aggs.append(F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("_order"))).alias(c))
-    return keyed.groupBy("policy_id").agg(*aggs).select(*FIRST_PER_POLICY_COLUMNS)
+            key = F.struct(date.isNull().alias("n"), date.alias("d"), F.col(c).alias("v"))
+            aggs.append(F.min(F.when(F.col(c).isNotNull(), key)).getField("v").alias(c))
+    return terms.groupBy("policy_id").agg(*aggs).select(*FIRST_PER_POLICY_COLUMNS)
