@@ -251,5 +251,4 @@ FROM l""",
     "sort_ledger": f"{_WITH_C} SELECT policy_id, policy_transaction_date, CAST(row_number() OVER (PARTITION BY policy_id ORDER BY policy_transaction_date NULLS LAST) AS INTEGER) AS row_in_policy FROM c",
     "claims_split": f"{_WITH_P} SELECT policy_id, CAST(coalesce(has_claim_first_14, 0) AS INTEGER) AS label, {_SPLIT} AS split FROM p",
     "endorsement_split": f"{_WITH_P} SELECT policy_id, CAST(coalesce(has_endorsement_first_7, 0) AS INTEGER) AS label, {_SPLIT} AS split FROM p",
-    "attach_scores": f"SELECT policy_id, policy_transaction_date, transaction_type, (policy_id % 1000) / 1000 AS claim_probability, CASE WHEN (policy_id % 1000) / 1000 > 0.5 THEN 1 ELSE 0 END AS claim_prediction, (policy_id % 997) / 997 AS endorsement_probability, CASE WHEN (policy_id % 997) / 997 > 0.5 THEN 1 ELSE 0 END AS endorsement_prediction FROM ({TERM_TABLE_SQL}) AS t",
 }

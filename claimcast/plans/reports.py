@@ -162,14 +162,25 @@ def validation_counts(checked: DataFrame) -> DataFrame:
 
 
 def ledger_profile(raw: DataFrame) -> DataFrame:
-    """Rows, nulls and exact distinct values of every column, from one aggregate over the table."""
-    aggs = []
-    for c in raw.columns:
-        aggs += [F.count(F.col(f"`{c}`")).alias(f"{c}__n"), F.count_distinct(F.col(f"`{c}`")).alias(f"{c}__d")]
-    wide = raw.agg(F.count(F.lit(1)).alias("__rows"), *aggs)
-    pairs = ", ".join(f"'{c}', `__rows` - `{c}__n`, `{c}__d`" for c in raw.columns)
-    return wide.selectExpr(f"stack({len(raw.columns)}, {pairs}) AS (column_name, nulls, distinct_values)", "`__rows` AS rows").select(
-        "column_name", "rows", F.col("nulls").cast("long").alias("nulls"), F.col("distinct_values").cast("long").alias("distinct_values")
+    """Rows, nulls and exact distinct values of every column.
+
+    Nulls come from one aggregate over the table. Distinct values come from unpivoting every value to
+    (column, text) and grouping twice: the first grouping removes repeats map-side, so a column with
+    few values costs little, and no per-column distinct aggregate multiplies the rows. Values are
+    compared as their exact text form (doubles and timestamps render losslessly)."""
+    cols = raw.columns
+    counts = raw.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(F.col(f"`{c}`")).alias(c) for c in cols])
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in cols)
+    nulls = counts.selectExpr(
+        f"stack({len(cols)}, {', '.join(f"'{c}', `{c}`" for c in cols)}) AS (column_name, non_null)", "`__rows` AS rows"
+    )
+    values = raw.selectExpr(f"stack({len(cols)}, {pairs}) AS (column_name, value)").where(F.col("value").isNotNull())
+    distinct = values.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    return nulls.join(distinct, "column_name", "left").select(
+        "column_name",
+        F.col("rows").cast("long").alias("rows"),
+        (F.col("rows") - F.col("non_null")).cast("long").alias("nulls"),
+        F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
     )
 
 

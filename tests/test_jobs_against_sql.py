@@ -7,8 +7,8 @@ from claimcast import jobs
 from claimcast.plans.oracle_sql import ORACLES
 from tests.helpers import rows_of, sql_rows
 
-# Jobs whose result is checked elsewhere because it needs stand-in input.
-NOT_HERE = {"attach_scores"}
+# Jobs whose result is checked by other tests.
+NOT_HERE: set[str] = set()
 
 
 @pytest.mark.parametrize("name", sorted(set(ORACLES) - NOT_HERE))
