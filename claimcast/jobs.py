@@ -26,12 +26,14 @@ from claimcast.ml.split import split_label
 from claimcast.operators import cleaning, restatements
 from claimcast.operators.ordering import number_rows_in_policy
 from claimcast.operators.policy_facts import policy_facts
-from claimcast.operators.tiers import code_groups, code_volume, volume_tiers
+from claimcast.operators.tiers import code_counts, code_groups, code_volume, volume_tiers
 from claimcast.plans import preprocess, reports
+from claimcast.plans.scoring import attach_scores
 from claimcast.schema import AMOUNT_COLUMNS, LEDGER_COLUMNS, LOADED_AT
 from claimcast.session import job_folder, table_path
 from claimcast.settings import DEFAULT_SETTINGS
 from claimcast.sources import exports as export_parsing
+from claimcast.sources.csv_files import write_csv
 from claimcast.sources.ledger import read_ledger, read_restatements
 from claimcast.streaming import jobs as stream_jobs
 from claimcast.streaming import replay
@@ -181,7 +183,7 @@ def volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def equal_width_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = _cleaned(spark, data_dir)
-    tiers = [volume_tiers(code_volume(cleaned, c)) for c in ("territory_code", "agency_code")]
+    tiers = [volume_tiers(code_counts(cleaned, c)) for c in ("territory_code", "agency_code")]
     return reports.union_all(tiers).select("code_column", "code", "policies", "tier")
 
 
@@ -553,3 +555,15 @@ def stream_score_new_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = _replayed(spark, _raw(spark, data_dir), LOADED_AT, folder, slices=4)
     stream_jobs.run_term_scoring(stream, fitted, lambda ids: policies.join(ids, "policy_id", "left_semi"), folder)
     return stream_jobs.latest_scores(spark, folder)
+
+
+def score_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full run: every term row with its policy's claim and endorsement scores, written as a
+    CSV export under the checkpoint folder and returned."""
+    scores = score_policies(spark, data_dir)
+    claims = scores.select("policy_id", "claim_probability", "claim_prediction")
+    endorse = scores.select("policy_id", "endorsement_probability", "endorsement_prediction")
+    scored = attach_scores(term_table(spark, data_dir), claims, endorse)
+    path = job_folder(spark, "scored_ledger_csv", _run_key(data_dir))
+    write_csv(scored, path)
+    return scored

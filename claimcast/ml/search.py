@@ -42,7 +42,7 @@ def sampled_settings(settings: ScoringSettings = DEFAULT_SETTINGS) -> list[Setti
 
 def classifier(settings: ScoringSettings = DEFAULT_SETTINGS) -> GBTClassifier:
     return GBTClassifier(
-        featuresCol="features", labelCol="label", seed=settings.search_seed, checkpointInterval=10, cacheNodeIds=True
+        featuresCol="features", labelCol="label", seed=settings.search_seed, checkpointInterval=10, cacheNodeIds=False
     )
 
 

@@ -12,33 +12,29 @@ CODE_COLUMNS = ("territory_code", "agency_code")
 GROUP_NAMES = {"territory_code": "territory_group", "agency_code": "agency_code_group"}
 
 
-def code_volume(cleaned: DataFrame, code_column: str) -> DataFrame:
-    """Distinct policies per non-null code, with each code's share of all policies.
-
-    Distinct (policy, code) pairs are counted by a two-level aggregate (partial counts before the
-    shuffle). The denominator is a scalar subquery, so no join is needed for it."""
-    all_policies = cleaned.select(F.count_distinct("policy_id").alias("n")).scalar()
+def code_counts(cleaned: DataFrame, code_column: str) -> DataFrame:
+    """Distinct policies per non-null code, as (code_column, code, policies). Distinct (policy, code)
+    pairs are counted by a two-level aggregate (partial counts before the shuffle)."""
     counts = (
         cleaned.where(F.col(code_column).isNotNull())
         .groupBy(F.col(code_column).cast("string").alias("code"))
         .agg(F.count_distinct("policy_id").alias("policies"))
     )
-    return counts.select(
-        F.lit(code_column).alias("code_column"),
-        "code",
-        "policies",
-        (F.col("policies") / all_policies).alias("share"),
-    )
+    return counts.select(F.lit(code_column).alias("code_column"), "code", "policies")
 
 
-def volume_tiers(volume: DataFrame, settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Adds ``tier`` to a :func:`code_volume` table; the least and greatest counts are scalar subqueries."""
-    bounds = volume.agg(F.min("policies").alias("lo"), F.max("policies").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    return volume.select(
-        "code_column", "code", "policies", "share", equal_width_tier(F.col("policies"), lo, hi, settings.volume_tiers).alias("tier")
-    )
+def code_volume(cleaned: DataFrame, code_column: str) -> DataFrame:
+    """:func:`code_counts` with each code's share of all policies of the cleaned ledger, policies
+    without a code included; the denominator is a scalar subquery, so no join is needed for it."""
+    all_policies = cleaned.select(F.count_distinct("policy_id").alias("n")).scalar()
+    return code_counts(cleaned, code_column).withColumn("share", F.col("policies") / all_policies)
+
+
+def volume_tiers(counts: DataFrame, settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Adds ``tier`` to a table of code counts. The least and greatest counts are one scalar
+    subquery over the (small) count table."""
+    bounds = counts.agg(F.struct(F.min("policies").alias("lo"), F.max("policies").alias("hi")).alias("b")).scalar()
+    return counts.withColumn("tier", equal_width_tier(F.col("policies"), bounds.getField("lo"), bounds.getField("hi"), settings.volume_tiers))
 
 
 def code_groups(cleaned: DataFrame, code_column: str, settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -46,7 +42,7 @@ def code_groups(cleaned: DataFrame, code_column: str, settings: ScoringSettings
 
     The table has one row per distinct code. It is joined without a broadcast hint: adaptive execution
     measures it after its shuffle and broadcasts it only if it is below the broadcast threshold."""
-    tiers = volume_tiers(code_volume(cleaned, code_column), settings)
+    tiers = volume_tiers(code_counts(cleaned, code_column), settings)
     key_type = cleaned.schema[code_column].dataType
     return tiers.select(
         F.col("code").cast(key_type).alias(code_column),
