@@ -48,6 +48,7 @@ def loss(pid, date, **kw):
 
 
 def boundary_rows():
+    # A made-up ledger for the test: thirteen policies, each pinning one boundary of the rules.
     nb = lambda pid, **kw: row(pid, "New Business", dt.date(2018, 1, 1), **kw)
     rows = []
     for pid in range(1, 14):
