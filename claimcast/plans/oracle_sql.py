@@ -252,3 +252,64 @@ FROM l""",
     "claims_split": f"{_WITH_P} SELECT policy_id, CAST(coalesce(has_claim_first_14, 0) AS INTEGER) AS label, {_SPLIT} AS split FROM p",
     "endorsement_split": f"{_WITH_P} SELECT policy_id, CAST(coalesce(has_endorsement_first_7, 0) AS INTEGER) AS label, {_SPLIT} AS split FROM p",
 }
+
+
+def _unpivot(columns: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT policy_id, '{c}' AS column_name, CAST({_q(c)} AS VARCHAR) AS value FROM p" for c in columns
+    )
+
+
+def _indicator_sql(columns: list[str]) -> str:
+    return f"""
+  SELECT s.policy_id, lv.column_name || '_' || lv.level AS feature, CASE WHEN s.value = lv.level THEN 1 ELSE 0 END AS value
+  FROM s JOIN lv ON s.column_name = lv.column_name
+  WHERE s.column_name IN ({', '.join(f"'{c}'" for c in columns)})"""
+
+
+def _numeric_sql(columns: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT policy_id, '{c}' AS feature, CAST(trunc(CAST(coalesce({_q(c)}, 0) AS DOUBLE)) AS BIGINT) AS value FROM p" for c in columns
+    )
+
+
+def _levels_prefix() -> str:
+    from claimcast.schema import CLAIMS_CATEGORICAL
+
+    return f"""WITH p AS ({FIRST_PER_POLICY_SQL}),
+s AS ({_unpivot(CLAIMS_CATEGORICAL)}),
+lv AS (SELECT DISTINCT column_name, value AS level FROM s WHERE value IS NOT NULL)"""
+
+
+def _matrix_sql(numeric: list[str], categorical: list[str]) -> str:
+    return f"""{_levels_prefix()}
+{_numeric_sql(numeric)}
+UNION ALL
+SELECT policy_id, feature, CAST(value AS BIGINT) AS value FROM ({_indicator_sql(categorical)}) AS i"""
+
+
+def _model_sql():
+    from claimcast.schema import CLAIMS_CATEGORICAL, CLAIMS_NUMERIC, ENDORSEMENT_CATEGORICAL, ENDORSEMENT_NUMERIC
+
+    claims_drop = ("has_claim_first_14", "has_claim_last_14", "max_endorse_count")
+    claims_numeric = [c for c in CLAIMS_NUMERIC if c not in claims_drop]
+    endorse_numeric = [c for c in ENDORSEMENT_NUMERIC if c != "has_endorsement_first_7"]
+    numeric_rows = ", ".join([f"('claims', '{c}')" for c in claims_numeric] + [f"('endorsement', '{c}')" for c in endorse_numeric])
+    endorse_cols = ", ".join(f"'{c}'" for c in ENDORSEMENT_CATEGORICAL)
+    return {
+        "one_hot": f"{_levels_prefix()} {_indicator_sql(CLAIMS_CATEGORICAL)}",
+        "claims_matrix": _matrix_sql(CLAIMS_NUMERIC, CLAIMS_CATEGORICAL),
+        "endorsement_matrix": _matrix_sql(ENDORSEMENT_NUMERIC, ENDORSEMENT_CATEGORICAL),
+        "select_features": f"""{_levels_prefix()}
+SELECT * FROM (VALUES {numeric_rows}) AS n(model, feature)
+UNION ALL SELECT 'claims', column_name || '_' || level FROM lv
+UNION ALL SELECT 'endorsement', column_name || '_' || level FROM lv WHERE column_name IN ({endorse_cols})""",
+        "category_vocabulary": f"""{_levels_prefix()},
+idx AS (SELECT column_name, level, CAST(row_number() OVER (PARTITION BY column_name ORDER BY level) - 1 AS INTEGER) AS level_index FROM lv)
+SELECT 'claims' AS matrix, column_name, level, level_index FROM idx
+UNION ALL SELECT 'endorsement', column_name, level, level_index FROM idx WHERE column_name IN ({endorse_cols})""",
+    }
+
+
+# Indicator columns, model matrices, feature lists and the stored vocabulary.
+ORACLES.update(_model_sql())

@@ -7,8 +7,8 @@ from claimcast import jobs
 from claimcast.plans.oracle_sql import ORACLES
 from tests.helpers import rows_of, sql_rows
 
-# Jobs whose result is checked by other tests.
-NOT_HERE: set[str] = set()
+# The stored vocabulary comes with trained models; its table is checked below without training.
+NOT_HERE = {"category_vocabulary"}
 
 
 @pytest.mark.parametrize("name", sorted(set(ORACLES) - NOT_HERE))
@@ -23,3 +23,17 @@ def test_entry_totals(spark, small_dir):
     assert sum(r["policies"] for r in rates.collect()) == policies
     for r in rates.collect():
         assert r["rate"] == pytest.approx(r["early_claims"] / r["policies"])
+
+
+def test_vocabulary_matches_sql(spark, small_dir, duck):
+    from claimcast.ml import models
+    from claimcast.ml.encoding import SPECS, Vocabulary
+    from claimcast.plans import reports
+
+    vocab = models.build_vocabulary(jobs._policy_table(spark, small_dir))
+    frames = []
+    for name, spec in SPECS.items():
+        cols = set(spec.categorical)
+        frames.append(Vocabulary({c: lv for c, lv in vocab.levels.items() if c in cols}).to_table(spark, name))
+    got = reports.union_all(frames).select("matrix", "column_name", "level", "level_index")
+    assert rows_of(got) == sql_rows(duck, ORACLES["category_vocabulary"])
