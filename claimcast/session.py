@@ -45,10 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    local_dir = tempfile.mkdtemp(prefix="claimcast-")
-    spark.conf.set("spark.checkpoint.dir", local_dir)
-    sc.setCheckpointDir(local_dir)
-    return local_dir
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="claimcast-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
