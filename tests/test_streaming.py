@@ -60,3 +60,35 @@ def test_replayed_batch_replaces_its_output(spark, small_dir):
 
 def test_export_ingest_equals_scan(spark, small_dir):
     assert rows_of(jobs.ingest_exports_stream(spark, small_dir)) == rows_of(jobs.csv_scan(spark, small_dir))
+
+
+def test_export_ingest_restart(spark, small_dir):
+    from claimcast.sources.exports import parse_exports
+
+    exports = spark.read.parquet(f"{small_dir}/ledger_exports.parquet")
+    folder = tempfile.mkdtemp(prefix="/tmp/ingest-")
+    files = replay.stage_arrivals(exports, "exported_at", f"{folder}/landing", slices=4, files_per_slice=1)
+    first = replay.arrivals(spark, f"{folder}/landing", exports.schema, files)
+    q = stream_jobs.run_export_ingest(first, folder, available_now=False)
+    deadline = time.time() + 120
+    while len(q.recentProgress) < 1 and time.time() < deadline and q.isActive:
+        time.sleep(0.5)
+    q.stop()
+    second = replay.arrivals(spark, f"{folder}/landing", exports.schema, files)
+    stream_jobs.run_export_ingest(second, folder)
+    accepted, rejected = parse_exports(exports)
+    assert rows_of(stream_jobs.ingested_ledger(spark, folder)) == rows_of(accepted)
+    quarantine = spark.read.parquet(f"{folder}/quarantine").drop("batch_id")
+    assert rows_of(quarantine) == rows_of(rejected)
+
+
+def test_restatement_stream_equals_batch(spark, small_dir):
+    assert rows_of(jobs.stream_restatements_merge(spark, small_dir)) == rows_of(jobs.apply_restatements(spark, small_dir))
+
+
+def test_daily_activity_stream_counts(spark, small_dir):
+    raw = read_ledger(spark, f"{small_dir}/policy_txns.parquet")
+    got = {(r["activity_date"], r["transaction_type"]): (r["rows"], r["policies"]) for r in jobs.stream_daily_activity(spark, small_dir).collect()}
+    acts = stream_jobs.activity_rows(raw)
+    want = acts.groupBy("activity_date", "transaction_type").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("policy_id").alias("policies"))
+    assert got == {(r["activity_date"], r["transaction_type"]): (r["rows"], r["policies"]) for r in want.collect()}
