@@ -367,10 +367,17 @@ def export_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Model matrices, training and scoring --------------------------------------------------------
 
 
+def _input_key(spark: SparkSession, data_dir: str) -> str:
+    """Identity of the input tables for stored results: the folder and the tables' row counts (a
+    metadata-only count), so a changed ledger under the same folder is not served stale results."""
+    counts = [str(spark.read.parquet(table_path(data_dir, t)).count()) for t in ("policy_txns", "policy_restatements")]
+    return _run_key(data_dir, *counts)
+
+
 def _policy_table(spark: SparkSession, data_dir: str, restated: bool = False) -> DataFrame:
-    """The one-row-per-policy table, written once per input folder so that training and scoring
-    start from a short lineage."""
-    folder = job_folder(spark, "policy_table_restated" if restated else "policy_table", _run_key(data_dir))
+    """The one-row-per-policy table, written once per input so that training and scoring start from
+    a short lineage."""
+    folder = job_folder(spark, "policy_table_restated" if restated else "policy_table", _input_key(spark, data_dir))
     try:
         return spark.read.parquet(folder)
     except AnalysisException:
@@ -381,7 +388,7 @@ def _policy_table(spark: SparkSession, data_dir: str, restated: bool = False) ->
 
 
 def _models(spark: SparkSession, data_dir: str) -> dict[str, models.FittedModel]:
-    folder = job_folder(spark, "models", _run_key(data_dir, repr(DEFAULT_SETTINGS)))
+    folder = job_folder(spark, "models", _run_key(_input_key(spark, data_dir), repr(DEFAULT_SETTINGS)))
     return models.fit_or_load(spark, _policy_table(spark, data_dir), folder, DEFAULT_SETTINGS)
 
 
