@@ -55,3 +55,25 @@ def test_rows_without_policy_pool_under_zero(spark, odd_dir):
         pytest.skip("no rows without a policy")
     ids = {r["policy_id"] for r in jobs.policy_summary(spark, odd_dir).collect()}
     assert 0 in ids and None not in ids
+
+
+def test_dedup_stream_over_odd_rows(spark, odd_dir):
+    """Copies of one row, including rows without a transaction date, land in different micro-batches;
+    each distinct row is emitted once with its earliest load time."""
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from claimcast.schema import LOADED_AT
+    from claimcast.sources.ledger import read_ledger
+    from claimcast.streaming import jobs as stream_jobs
+    from claimcast.streaming import replay
+
+    raw = read_ledger(spark, f"{odd_dir}/policy_txns.parquet")
+    folder = tempfile.mkdtemp(prefix="/tmp/odd-dedup-")
+    files = replay.stage_arrivals(raw, LOADED_AT, f"{folder}/landing", slices=4)
+    stream_jobs.run_ledger_dedup(replay.arrivals(spark, f"{folder}/landing", raw.schema, files), folder)
+    got = stream_jobs.deduped_ledger(spark, folder)
+    cols = [c for c in raw.columns if c != LOADED_AT]
+    want = raw.groupBy(*cols).agg(F.min(LOADED_AT).alias("first_loaded_at"))
+    assert rows_of(got) == rows_of(want.select(*cols, "first_loaded_at"))
