@@ -17,10 +17,9 @@ TURNS_A_PART = 1024
 
 
 def _turns(log: DataFrame) -> DataFrame:
-    """The logged turns without repeats; turns without a number come last in their conversation."""
-    turns = log.where("conv_id is not null").select("conv_id", "turn", "role", "text")
-    last = F.lit((1 << 53) - 1)
-    return turns.withColumn("part", F.floor(F.coalesce("turn", last) / TURNS_A_PART))
+    """The logged turns of conversations, each with the part of its conversation that it falls into."""
+    turns = log.where("conv_id is not null").select("conv_id", F.coalesce("turn", F.lit(0)).alias("turn"), "role", "text")
+    return turns.withColumn("part", F.floor(F.col("turn") / TURNS_A_PART))
 
 
 def longest_conversations(log: DataFrame) -> DataFrame:
@@ -29,7 +28,7 @@ def longest_conversations(log: DataFrame) -> DataFrame:
     Of conversations with the same turns the one with the smallest id stays, and ``n_logs`` counts them."""
     content = [F.col("role"), F.col("role").isNull(), F.col("text"), F.col("text").isNull()]
     turns = _turns(log).select("conv_id", "part", "turn", F.xxhash64(*content).alias("h"), F.hash(*content).alias("g"))
-    order = [F.col("turn").asc_nulls_last(), F.col("h"), F.col("g")]
+    order = [F.col("turn"), F.col("h"), F.col("g")]
     numbered = totals_before(turns.distinct(), "conv_id", "part", order, {"place": F.lit(1)})
     # A turn's hash depends on its place, so plain sums over the turns identify a beginning.
     placed = [F.xxhash64("place", "h", "g").cast("decimal(20,0)"), F.xxhash64("g", "h", "place").cast("decimal(20,0)")]
@@ -48,15 +47,15 @@ def render_conversations(log: DataFrame) -> DataFrame:
 
     Each turn becomes a role line, its text and an end mark. Conversations with turn numbers above
     1,023 are rendered in parts of that many numbers. A null role is rendered as ``unknown`` and a null
-    text as empty; rows without a conv_id belong to no conversation and are left out. Repeated turns
-    count once; different turns with the same number are ordered by role and text. An empty table gives
+    text as empty, and a turn without a number counts as number 0; rows without a conv_id belong to no
+    conversation and are left out. Repeated turns count once; different turns with the same number are ordered by role and text. An empty table gives
     an empty result."""
     turns = _turns(log)
     kept = saved(longest_conversations(log), "longest_conversations")
     parts = turns.select("conv_id", "part").distinct().join(kept, "conv_id")
     role = F.coalesce("role", F.lit("unknown"))
     line = F.concat(F.lit("<|"), role, F.lit("|>\n"), F.coalesce("text", F.lit("")), F.lit("\n<|end|>\n"))
-    sort_key = F.struct(F.col("turn").isNull().alias("last"), "turn", "role", "text", line.alias("line"))
+    sort_key = F.struct("turn", "role", "text", line.alias("line"))
     return (
         turns.join(parts, ["conv_id", "part"])
         .groupBy("conv_id", "part", "n_turns", "n_logs")
