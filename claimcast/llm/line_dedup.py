@@ -47,7 +47,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         .agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("covered"))
     )
     rows = docs.select(at, F.struct("*").alias("doc")).join(
-        saved(covered, "repeated_lines"), F.col("at").eqNullSafe(F.col("marked_at")), "left"
+        saved(covered, "repeated_lines").hint("merge"), F.col("at").eqNullSafe(F.col("marked_at")), "left"
     )
     # The gaps between covered spans are what stays: before the first, between two that do not touch, after the last.
     def gaps(x):

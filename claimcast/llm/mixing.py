@@ -18,7 +18,7 @@ from claimcast.llm.tables import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Rows of a source that one window may hold, roughly.
-ROWS_A_BLOCK = 1 << 14
+ROWS_A_BLOCK = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -117,7 +117,7 @@ def mix(sizes: DataFrame, targets: DataFrame, settings: MixSettings) -> DataFram
         .withColumn("nth", F.explode(F.expr(f"sequence(_lo div {words}, (_hi - 1) div {words})")))
     )
     first = F.greatest(F.col("_lo"), F.col("nth") * words)
-    return used.join(slot_schedule(targets, words), ["number", "nth"]).select(
+    return used.join(slot_schedule(targets, words).hint("merge"), ["number", "nth"]).select(
         "slot",
         "key",
         "repeat",
@@ -143,7 +143,7 @@ def taken_words(docs: DataFrame, settings: MixSettings) -> DataFrame:
     targets = saved(source_targets(sizes, settings), "mixing_targets")
     taken = mix(sizes, targets, settings).groupBy("key").agg(F.sum("words").alias("taken"))
     return (
-        sizes.join(taken, "key", "left")
+        sizes.join(taken.hint("merge"), "key", "left")
         .join(targets.select(F.col("source").alias("_s"), "source_size", "target"), F.col("source").eqNullSafe(F.col("_s")))
         .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     )
@@ -162,4 +162,4 @@ def mixed_documents(docs: DataFrame, settings: MixSettings) -> DataFrame:
     changed = {"text": text}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(partial, F.length(text).cast("long")).otherwise(F.col("doc.n_chars"))
-    return keyed.join(uses, "key").select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
+    return keyed.join(uses.hint("merge"), "key").select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])

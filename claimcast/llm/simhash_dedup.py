@@ -148,7 +148,7 @@ def near_duplicate_groups(printed: DataFrame, max_bits: int, blocks: int = 6, do
     )
     smallest = placed.groupBy("_group").agg(F.min("first_id").alias("component_id"))
     named = saved(placed.join(smallest, "_group").select("fingerprint", "component_id"), "simhash_groups")
-    return printed.join(named, "fingerprint")
+    return printed.join(named.hint("merge"), "fingerprint")
 
 
 def one_per_group(docs: DataFrame, shingle_words: int, max_bits: int, doc_id: str = "doc_id") -> DataFrame:
@@ -160,4 +160,4 @@ def one_per_group(docs: DataFrame, shingle_words: int, max_bits: int, doc_id: st
     grouped = near_duplicate_groups(printed.select("row", ids, "fingerprint"), max_bits, doc_id="id")
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row"))
     kept = grouped.groupBy("component_id").agg(first["row"].alias("row"))
-    return printed.join(kept, "row", "left_semi").select("doc.*")
+    return printed.join(kept.hint("merge"), "row", "left_semi").select("doc.*")

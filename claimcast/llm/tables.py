@@ -1,7 +1,10 @@
 """Intermediate tables in the shared checkpoint folder.
 
 A written table cuts lineage: a lost executor costs a re-read, not a re-run of everything before it,
-and Spark knows the real size of what it reads back when it plans the next join."""
+and Spark knows the real size of what it reads back when it plans the next join.
+
+Where both sides of a join grow with the corpus, the operators ask for a merge join: the smaller side may
+fit a broadcast today and not tomorrow, and a job should need the same resources per row at any size."""
 
 from __future__ import annotations
 
