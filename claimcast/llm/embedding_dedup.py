@@ -37,7 +37,7 @@ class CoverTree:
         self._build(0, len(points), None)
 
     def _build(self, lo: int, hi: int, reach: float | None) -> int:
-        members = self.order[lo:hi]
+        members = self.order[lo:hi].copy()
         centre = self.points[members[0]]
         away = np.sqrt(np.maximum(((self.points[members] - centre) ** 2).sum(1), 0))
         radius = float(away.max())
@@ -71,7 +71,8 @@ def linked(a: np.ndarray, b: np.ndarray | None, copies_a: np.ndarray, copies_b:
     right = left if b is None else CoverTree(b)
     b = a if b is None else b
     same, shift = right is left, 0 if right is left else len(a)
-    counts_a, counts_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+    counts_a = np.zeros(len(a), np.int64)
+    counts_b = counts_a if same else np.zeros(len(b), np.int64)
     group = np.arange(len(a) + (0 if same else len(b)))
 
     def root(i: int) -> int:
@@ -122,7 +123,7 @@ def linked(a: np.ndarray, b: np.ndarray | None, copies_a: np.ndarray, copies_b:
                     for p, q in zip(*np.nonzero(close), strict=True):
                         join(part[p], y[q] + shift)
     groups = np.array([root(i) for i in range(len(group))])
-    return counts_a, (counts_a if same else counts_b), groups[: len(a)], groups[shift:]
+    return counts_a, counts_b, groups[: len(a)], groups[shift:]
 
 
 def link_embeddings(vectors: DataFrame, cosine: float, block_size: int = 2048, max_pivots: int = 1024) -> DataFrame:

@@ -27,5 +27,8 @@ def unit(rows: np.ndarray) -> np.ndarray:
 
 
 def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """At most ``size`` rows, chosen by a hash of ``key``."""
-    return rows.orderBy(F.xxhash64(key), key).limit(size)
+    """About ``size`` rows at most, those with the smallest hashes of ``key``. Only hashes are sorted, so
+    wide rows are never gathered to be compared."""
+    h = F.xxhash64(key)
+    cutoff = rows.select(h.alias("h")).distinct().orderBy("h").limit(size).agg(F.max("h")).first()[0]
+    return rows.where(h <= F.lit(cutoff if cutoff is not None else 0))
