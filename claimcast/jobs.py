@@ -10,7 +10,6 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from claimcast.functions.buckets import age_bucket as age_bucket_expr
 from claimcast.functions.buckets import city_bucket as city_bucket_expr
@@ -20,7 +19,7 @@ from claimcast.functions.dates import start_dow, start_month
 from claimcast.functions.premium import threshold_flag
 from claimcast.functions.premium import written_premium as written_premium_expr
 from claimcast.ml import models
-from claimcast.ml.encoding import CLAIMS, ENDORSEMENT, MatrixSpec, Vocabulary, feature_names, matrix_long, one_hot_long
+from claimcast.ml.encoding import CLAIMS, ENDORSEMENT, SPECS, MatrixSpec, category_levels, collected_levels, feature_names, matrix_long, one_hot_long
 from claimcast.ml.evaluation import holdout_metrics
 from claimcast.ml.split import split_label
 from claimcast.operators import cleaning, restatements
@@ -29,7 +28,7 @@ from claimcast.operators.policy_facts import policy_facts
 from claimcast.operators.tiers import code_counts, code_groups, code_volume, volume_tiers
 from claimcast.plans import preprocess, reports
 from claimcast.plans.scoring import attach_scores
-from claimcast.schema import AMOUNT_COLUMNS, LEDGER_COLUMNS, LOADED_AT
+from claimcast.schema import AMOUNT_COLUMNS, CLAIMS_CATEGORICAL, LEDGER_COLUMNS, LOADED_AT
 from claimcast.session import job_folder, table_path
 from claimcast.settings import DEFAULT_SETTINGS
 from claimcast.sources import exports as export_parsing
@@ -367,43 +366,52 @@ def export_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Model matrices, training and scoring --------------------------------------------------------
 
 
-def _input_key(spark: SparkSession, data_dir: str) -> str:
-    """Identity of the input tables for stored results: the folder and the tables' row counts (a
-    metadata-only count), so a changed ledger under the same folder is not served stale results."""
-    counts = [str(spark.read.parquet(table_path(data_dir, t)).count()) for t in ("policy_txns", "policy_restatements")]
-    return _run_key(data_dir, *counts)
+def _files_key(spark: SparkSession, path: str) -> str:
+    """Identity of a stored table: a checksum over its files' paths, sizes and modification times."""
+    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    count, checksum = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return _run_key(path, str(count), str(checksum))
 
 
 def _policy_table(spark: SparkSession, data_dir: str, restated: bool = False) -> DataFrame:
-    """The one-row-per-policy table, written once per input so that training and scoring start from
-    a short lineage."""
-    folder = job_folder(spark, "policy_table_restated" if restated else "policy_table", _input_key(spark, data_dir))
-    try:
-        return spark.read.parquet(folder)
-    except AnalysisException:
-        pass
+    """The one-row-per-policy table, written so that encoding, training and scoring start from stored rows."""
+    folder = job_folder(spark, "policy_table")
     raw = restated_ledger(spark, data_dir).drop("restatement_id", "as_of") if restated else _raw(spark, data_dir)
-    preprocess.first_per_policy(preprocess.term_table(raw)).write.mode("overwrite").parquet(folder)
+    preprocess.first_per_policy(preprocess.term_table(raw)).write.parquet(folder)
     return spark.read.parquet(folder)
 
 
-def _models(spark: SparkSession, data_dir: str) -> dict[str, models.FittedModel]:
-    folder = job_folder(spark, "models", _run_key(_input_key(spark, data_dir), repr(DEFAULT_SETTINGS)))
-    return models.fit_or_load(spark, _policy_table(spark, data_dir), folder, DEFAULT_SETTINGS)
+def _vocabulary(policies: DataFrame) -> DataFrame:
+    """The levels of the categorical columns as a stored table, so that its size is known to joins."""
+    spark = policies.sparkSession
+    folder = job_folder(spark, "vocabulary")
+    category_levels(policies, CLAIMS_CATEGORICAL).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
-def _vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
-    return models.build_vocabulary(_policy_table(spark, data_dir))
+def _models(
+    spark: SparkSession, data_dir: str, names: tuple[str, ...] = tuple(SPECS), policies: DataFrame | None = None
+) -> dict[str, models.FittedModel]:
+    """The named models for this ledger, loaded if they were fitted on the same files and settings."""
+    key = _run_key(_files_key(spark, table_path(data_dir, "policy_txns")), repr(DEFAULT_SETTINGS))
+    folder = job_folder(spark, "models", key)
+    stored = {n: models.load_model(spark, SPECS[n], f"{folder}/{n}") for n in names}
+    missing = tuple(n for n, m in stored.items() if m is None)
+    if missing:
+        policies = policies or _policy_table(spark, data_dir)
+        stored |= models.fit_models(policies, collected_levels(_vocabulary(policies)), folder, DEFAULT_SETTINGS, missing)
+    return stored
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 indicators of the twenty categorical per-policy values, one per level seen, long form."""
-    return one_hot_long(_policy_table(spark, data_dir), _vocabulary(spark, data_dir))
+    policies = _policy_table(spark, data_dir)
+    return one_hot_long(policies, _vocabulary(policies))
 
 
 def _matrix(spark: SparkSession, data_dir: str, spec: MatrixSpec) -> DataFrame:
-    long = matrix_long(_policy_table(spark, data_dir), spec, _vocabulary(spark, data_dir))
-    return _write_table(spark, long, f"{spec.name}_matrix", data_dir)
+    policies = _policy_table(spark, data_dir)
+    return _write_table(spark, matrix_long(policies, spec, _vocabulary(policies)), f"{spec.name}_matrix", data_dir)
 
 
 def claims_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,8 +426,8 @@ def endorsement_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features each model uses, after identifiers, labels and leaking columns are removed."""
-    vocab = _vocabulary(spark, data_dir)
-    rows = [(spec.name, f) for spec in (CLAIMS, ENDORSEMENT) for f in feature_names(spec, vocab, DEFAULT_SETTINGS.extra_excluded_features)]
+    levels = collected_levels(_vocabulary(_policy_table(spark, data_dir)))
+    rows = [(spec.name, f) for spec in (CLAIMS, ENDORSEMENT) for f in feature_names(spec, levels, DEFAULT_SETTINGS.extra_excluded_features)]
     return spark.createDataFrame(rows, "model string, feature string")
 
 
@@ -432,13 +440,9 @@ def endorsement_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored indicator vocabulary of each model."""
-    fitted = _models(spark, data_dir)
-    frames = []
-    for name, m in fitted.items():
-        cols = set(m.spec.categorical)
-        vocab = Vocabulary({c: lv for c, lv in m.vocabulary.levels.items() if c in cols})
-        frames.append(vocab.to_table(spark, name))
+    """The indicator levels of each model's matrix; fitted models are stored with them."""
+    vocabulary = _vocabulary(_policy_table(spark, data_dir))
+    frames = [vocabulary.where(F.col("column_name").isin(*spec.categorical)).withColumn("matrix", F.lit(name)) for name, spec in SPECS.items()]
     return reports.union_all(frames).select("matrix", "column_name", "level", "level_index")
 
 
@@ -448,11 +452,11 @@ def random_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_claims_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.model_table(spark, _models(spark, data_dir), "claims")
+    return models.model_table(spark, _models(spark, data_dir, ("claims",)), "claims")
 
 
 def train_endorsement_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.model_table(spark, _models(spark, data_dir), "endorsement")
+    return models.model_table(spark, _models(spark, data_dir, ("endorsement",)), "endorsement")
 
 
 def _scores(spark: SparkSession, policies: DataFrame, fitted: dict[str, models.FittedModel]) -> DataFrame:
@@ -469,7 +473,8 @@ def _scores(spark: SparkSession, policies: DataFrame, fitted: dict[str, models.F
 
 def score_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' class-1 probability and prediction for every policy, training policies included."""
-    return _scores(spark, _policy_table(spark, data_dir), _models(spark, data_dir))
+    policies = _policy_table(spark, data_dir)
+    return _scores(spark, policies, _models(spark, data_dir, policies=policies))
 
 
 def threshold_prediction(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -487,7 +492,7 @@ def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC and accuracy of both models on the held-out test policies."""
     policies = _policy_table(spark, data_dir)
     test = policies.where(split_label(F.col("policy_id")) == "test")
-    fitted = _models(spark, data_dir)
+    fitted = _models(spark, data_dir, policies=policies)
     frames = [holdout_metrics(models.score(test, fitted[name]), name) for name in ("claims", "endorsement")]
     return reports.union_all(frames)
 
@@ -496,7 +501,8 @@ def rescore_with_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores the restated ledger's policies with the models and vocabulary fitted on the original
     ledger, without retraining."""
     fitted = _models(spark, data_dir)
-    return _scores(spark, _policy_table(spark, data_dir, restated=True), fitted)
+    scores = _scores(spark, _policy_table(spark, data_dir, restated=True), fitted)
+    return _write_table(spark, scores, "restated_scores", data_dir)
 
 
 # Streaming -------------------------------------------------------------------------------------
@@ -573,4 +579,4 @@ def score_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = attach_scores(term_table(spark, data_dir), claims, endorse)
     path = job_folder(spark, "scored_ledger_csv", _run_key(data_dir))
     write_csv(scored, path)
-    return scored
+    return spark.read.schema(scored.schema).option("header", True).option("escape", '"').option("multiLine", True).csv(path)

@@ -1,21 +1,18 @@
 """Indicator vocabulary and model matrices.
 
-The vocabulary is the distinct non-null levels of each categorical column over all policies. It is
-computed distributed, then collected to the driver because it defines the model's columns; its size
-is checked against ``max_levels_per_column`` so an id-like column cannot be collected by mistake.
-With the vocabulary fixed, every matrix row is produced by one projection per policy (literal
-comparisons, no join and no shuffle), in long form by an ``inline`` generator or as a vector."""
+The vocabulary is the distinct non-null levels of each categorical column over all policies. Matrices in
+long form look levels up with a join, so neither the plan nor the driver grows with the vocabulary. The
+models get sparse vectors from Spark's own indexer and encoder; a level outside the vocabulary gives zeros."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcast.schema import CLAIMS_CATEGORICAL, CLAIMS_NUMERIC, ENDORSEMENT_CATEGORICAL, ENDORSEMENT_NUMERIC
-from claimcast.settings import DEFAULT_SETTINGS, ScoringSettings
 
 
 def level_text(column: str) -> Column:
@@ -74,40 +71,15 @@ ENDORSEMENT = MatrixSpec(
 SPECS = {CLAIMS.name: CLAIMS, ENDORSEMENT.name: ENDORSEMENT}
 
 
-class Vocabulary:
-    """Levels per categorical column, in level_index order."""
-
-    def __init__(self, levels: dict[str, list[str]]):
-        self.levels = levels
-
-    @classmethod
-    def from_table(cls, table: DataFrame, settings: ScoringSettings = DEFAULT_SETTINGS) -> "Vocabulary":
-        sizes = table.groupBy("column_name").count().where(F.col("count") > settings.max_levels_per_column).collect()
-        if sizes:
-            raise ValueError(f"too many levels to encode: {[(r['column_name'], r['count']) for r in sizes]}")
-        levels: dict[str, list[str]] = {}
-        for row in table.orderBy("column_name", "level_index").collect():
-            levels.setdefault(row["column_name"], []).append(row["level"])
-        return cls(levels)
-
-    def to_table(self, spark: SparkSession, matrix: str | None = None) -> DataFrame:
-        rows = [
-            (c, lvl, i) for c, lvls in self.levels.items() for i, lvl in enumerate(lvls)
-        ]
-        df = spark.createDataFrame(rows, "column_name string, level string, level_index int")
-        if matrix is not None:
-            df = df.select(F.lit(matrix).alias("matrix"), "*")
-        return df
-
-    def indicators(self, columns: tuple[str, ...]) -> list[tuple[str, Column]]:
-        """(feature name, 0/1 expression) per column and level; a level outside the vocabulary or a
-        null gives 0 in every indicator of its column."""
-        out = []
-        for c in columns:
-            value = level_text(c)
-            for lvl in self.levels.get(c, []):
-                out.append((f"{c}_{lvl}", F.coalesce((value == F.lit(lvl)).cast("int"), F.lit(0))))
-        return out
+Levels = dict[str, list[str]]
+
+
+def collected_levels(vocabulary: DataFrame) -> Levels:
+    """The levels of each column in order; a model's features are defined by them."""
+    levels: Levels = {}
+    for row in vocabulary.orderBy("column_name", "level_index").toLocalIterator():
+        levels.setdefault(row["column_name"], []).append(row["level"])
+    return levels
 
 
 def numeric_value(column: str) -> Column:
@@ -115,35 +87,57 @@ def numeric_value(column: str) -> Column:
     return F.coalesce(F.col(column).cast("double"), F.lit(0.0)).cast("long")
 
 
-def matrix_long(policies: DataFrame, spec: MatrixSpec, vocab: Vocabulary) -> DataFrame:
+def one_hot_long(policies: DataFrame, vocabulary: DataFrame, columns: tuple[str, ...] = tuple(CLAIMS_CATEGORICAL)) -> DataFrame:
+    """(policy_id, feature, value) for every policy, categorical column and level."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), level_text(c).alias("own")) for c in columns])
+    values = policies.select("policy_id", F.inline(pairs))
+    return values.join(vocabulary, "column_name").select(
+        "policy_id",
+        F.concat("column_name", F.lit("_"), "level").alias("feature"),
+        F.coalesce((F.col("own") == F.col("level")).cast("int"), F.lit(0)).alias("value"),
+    )
+
+
+def matrix_long(policies: DataFrame, spec: MatrixSpec, vocabulary: DataFrame) -> DataFrame:
     """Dense long form: one (policy_id, feature, value) row per policy and feature, zeros included."""
-    entries = [F.struct(F.lit(c).alias("feature"), numeric_value(c).alias("value")) for c in spec.numeric]
-    entries += [
-        F.struct(F.lit(name).alias("feature"), expr.cast("long").alias("value")) for name, expr in vocab.indicators(spec.categorical)
-    ]
-    return policies.select("policy_id", F.inline(F.array(*entries)))
+    numbers = F.array(*[F.struct(F.lit(c).alias("feature"), numeric_value(c).alias("value")) for c in spec.numeric])
+    indicators = one_hot_long(policies, vocabulary, spec.categorical)
+    return policies.select("policy_id", F.inline(numbers)).union(indicators.withColumn("value", F.col("value").cast("long")))
 
 
-def one_hot_long(policies: DataFrame, vocab: Vocabulary, columns: tuple[str, ...] = tuple(CLAIMS_CATEGORICAL)) -> DataFrame:
-    """(policy_id, feature, value) for every policy, categorical column and level."""
-    entries = [F.struct(F.lit(name).alias("feature"), expr.alias("value")) for name, expr in vocab.indicators(columns)]
-    return policies.select("policy_id", F.inline(F.array(*entries)))
+def used_columns(spec: MatrixSpec, levels: Levels, extra_excluded: tuple[str, ...] = ()) -> tuple[list[str], Levels]:
+    """The numeric columns and the levels that a model uses."""
+    drop = set(spec.excluded) | set(extra_excluded)
+    kept = {c: [x for x in levels.get(c, []) if f"{c}_{x}" not in drop] for c in spec.categorical}
+    return [c for c in spec.numeric if c not in drop], {c: x for c, x in kept.items() if x}
 
 
-def feature_names(spec: MatrixSpec, vocab: Vocabulary, extra_excluded: tuple[str, ...] = ()) -> list[str]:
+def feature_names(spec: MatrixSpec, levels: Levels, extra_excluded: tuple[str, ...] = ()) -> list[str]:
     """Names of the model's features in vector order: the matrix features not excluded."""
-    names = list(spec.numeric) + [n for n, _ in vocab.indicators(spec.categorical)]
-    drop = set(spec.excluded) | set(extra_excluded)
-    return [n for n in names if n not in drop]
+    numeric, kept = used_columns(spec, levels, extra_excluded)
+    return numeric + [f"{c}_{x}" for c, own in kept.items() for x in own]
 
 
-def feature_vector(policies: DataFrame, spec: MatrixSpec, vocab: Vocabulary, extra_excluded: tuple[str, ...] = ()) -> DataFrame:
-    """policy_id, label and a dense ``features`` vector built in one projection."""
-    drop = set(spec.excluded) | set(extra_excluded)
-    values = [numeric_value(c).cast("double") for c in spec.numeric if c not in drop]
-    values += [expr.cast("double") for name, expr in vocab.indicators(spec.categorical) if name not in drop]
-    return policies.select(
+def feature_vector(policies: DataFrame, spec: MatrixSpec, levels: Levels, extra_excluded: tuple[str, ...] = ()) -> DataFrame:
+    """policy_id, label and a sparse ``features`` vector."""
+    numeric, kept = used_columns(spec, levels, extra_excluded)
+    rows = policies.select(
         "policy_id",
         numeric_value(spec.label).cast("double").alias("label"),
-        array_to_vector(F.array(*values)).alias("features"),
+        *[numeric_value(c).cast("double").alias(f"n_{c}") for c in numeric],
+        *[level_text(c).alias(f"c_{c}") for c in kept],
     )
+    blocks = [f"n_{c}" for c in numeric]
+    if kept:
+        indexer = StringIndexerModel.from_arrays_of_labels(
+            list(kept.values()), inputCols=[f"c_{c}" for c in kept], outputCols=[f"i_{c}" for c in kept], handleInvalid="keep"
+        )
+        rows = indexer.transform(rows)
+        # Only the number of levels: the encoder cannot name vector slots after every text, such as an empty one.
+        for c, own in kept.items():
+            rows = rows.withMetadata(f"i_{c}", {"ml_attr": {"type": "nominal", "num_vals": len(own)}})
+        # Unknown and null values get the index after the last level, which is encoded as all zeros.
+        encoder = OneHotEncoder(inputCols=[f"i_{c}" for c in kept], outputCols=[f"v_{c}" for c in kept], handleInvalid="keep")
+        rows = encoder.fit(rows).transform(rows)
+        blocks += [f"v_{c}" for c in kept]
+    return VectorAssembler(inputCols=blocks, outputCol="features").transform(rows).select("policy_id", "label", "features")

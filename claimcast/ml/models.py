@@ -1,25 +1,25 @@
 """Training, storing and applying the two scoring models.
 
-A fitted model is stored with its indicator vocabulary, feature names and search results in one
-folder, so scoring new data later yields exactly the training columns (unseen levels give zeros).
-The training matrix is written and read back before the search, so the many boosting iterations
-run on a short lineage that survives the loss of an executor."""
+A fitted model is stored with its indicator levels and search results in one folder, so scoring new data
+later yields exactly the training columns (unseen levels give zeros). The training vectors are written and
+read back before the fit, so the many boosting iterations run on a short lineage that survives the loss
+of an executor."""
 
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from claimcast.ml.encoding import SPECS, MatrixSpec, Vocabulary, category_levels, feature_names, feature_vector
-from claimcast.ml.search import Setting, random_search
-from claimcast.ml.split import split_label, stratified_folds
-from claimcast.schema import CLAIMS_CATEGORICAL
+from claimcast.ml.encoding import SPECS, Levels, MatrixSpec, feature_names, feature_vector
+from claimcast.ml.search import random_search
+from claimcast.ml.split import split_label
 from claimcast.settings import DEFAULT_SETTINGS, ScoringSettings
 
 
@@ -27,7 +27,7 @@ from claimcast.settings import DEFAULT_SETTINGS, ScoringSettings
 class FittedModel:
     spec: MatrixSpec
     model: GBTClassificationModel
-    vocabulary: Vocabulary
+    levels: Levels
     features: list[str]
     search: list[dict]
     train_policies: int
@@ -37,12 +37,6 @@ class FittedModel:
         return next(r for r in self.search if r["best"])
 
 
-def build_vocabulary(policies: DataFrame, settings: ScoringSettings = DEFAULT_SETTINGS) -> Vocabulary:
-    """One vocabulary over all policies for all twenty categorical columns; the endorsement model
-    uses the columns it needs."""
-    return Vocabulary.from_table(category_levels(policies, CLAIMS_CATEGORICAL), settings)
-
-
 def labelled_split(policies: DataFrame, spec: MatrixSpec, settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
     return policies.select(
         "policy_id", F.coalesce(F.col(spec.label), F.lit(0)).cast("int").alias("label"), split_label(F.col("policy_id"), settings).alias("split")
@@ -50,66 +44,47 @@ def labelled_split(policies: DataFrame, spec: MatrixSpec, settings: ScoringSetti
 
 
 def fit_model(
-    spark: SparkSession,
-    policies: DataFrame,
-    spec: MatrixSpec,
-    vocab: Vocabulary,
-    folder: str,
-    settings: ScoringSettings = DEFAULT_SETTINGS,
-    parallelism: int = 8,
+    policies: DataFrame, spec: MatrixSpec, levels: Levels, folder: str, settings: ScoringSettings = DEFAULT_SETTINGS
 ) -> FittedModel:
-    """Search, refit and store one model under ``folder``."""
-    vectors = feature_vector(policies, spec, vocab, settings.extra_excluded_features)
-    train = vectors.where(split_label(F.col("policy_id"), settings) == "train")
-    train = stratified_folds(train, settings.folds, settings.search_seed)
-    train.write.mode("overwrite").parquet(f"{folder}/train")
-    train = spark.read.parquet(f"{folder}/train").cache()
-    n_train = train.count()
-    result = random_search(train, settings, parallelism)
-    best_model: GBTClassificationModel = result.model.bestModel
-    rows = [
-        {
-            "max_iter": s.max_iter,
-            "step_size": s.step_size,
-            "max_depth": s.max_depth,
-            "mean_accuracy": float(m),
-            "best": i == result.best_index,
-        }
-        for i, (s, m) in enumerate(zip(result.settings, result.mean_accuracy))
-    ]
-    names = feature_names(spec, vocab, settings.extra_excluded_features)
-    best_model.write().overwrite().save(f"{folder}/model")
-    meta = {"features": names, "search": rows, "train_policies": n_train, "levels": vocab.levels}
+    """Search for the best setting, fit it on all training policies and store the model under ``folder``."""
+    spark = policies.sparkSession
+    train = policies.where(split_label(F.col("policy_id"), settings) == "train")
+    search = random_search(train, spec, levels, settings)
+    best = next(r for r in search if r["best"])
+    feature_vector(train, spec, levels, settings.extra_excluded_features).write.mode("overwrite").parquet(f"{folder}/train")
+    vectors = spark.read.parquet(f"{folder}/train")
+    fitted = GBTClassifier(
+        maxIter=best["max_iter"], stepSize=best["step_size"], maxDepth=best["max_depth"], seed=settings.search_seed, checkpointInterval=10
+    ).fit(vectors)
+    names = feature_names(spec, levels, settings.extra_excluded_features)
+    fitted.write().overwrite().save(f"{folder}/model")
+    meta = {"features": names, "search": search, "train_policies": vectors.count(), "levels": levels}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").text(f"{folder}/meta")
-    train.unpersist()
-    return FittedModel(spec, best_model, vocab, names, rows, n_train)
+    return FittedModel(spec, fitted, levels, names, search, meta["train_policies"])
 
 
-def load_model(spark: SparkSession, spec: MatrixSpec, folder: str) -> FittedModel:
-    meta = json.loads(spark.read.text(f"{folder}/meta").first()["value"])
+def load_model(spark: SparkSession, spec: MatrixSpec, folder: str) -> FittedModel | None:
+    """The model stored under ``folder``, if a complete fit is there; its description is written last."""
+    try:
+        meta = json.loads(spark.read.text(f"{folder}/meta", wholetext=True).first()["value"])
+    except AnalysisException:
+        return None
     model = GBTClassificationModel.load(f"{folder}/model")
-    return FittedModel(spec, model, Vocabulary(meta["levels"]), meta["features"], meta["search"], meta["train_policies"])
+    return FittedModel(spec, model, meta["levels"], meta["features"], meta["search"], meta["train_policies"])
 
 
-def fit_or_load(
-    spark: SparkSession,
-    policies: DataFrame,
-    folder: str,
-    settings: ScoringSettings = DEFAULT_SETTINGS,
-    parallelism: int = 8,
+def fit_models(
+    policies: DataFrame, levels: Levels, folder: str, settings: ScoringSettings = DEFAULT_SETTINGS, names: tuple[str, ...] = tuple(SPECS)
 ) -> dict[str, FittedModel]:
-    """Both models for the policies, loaded from ``folder`` when a complete earlier fit is there."""
-    try:
-        return {name: load_model(spark, spec, f"{folder}/{name}") for name, spec in SPECS.items()}
-    except AnalysisException:
-        pass
-    vocab = build_vocabulary(policies, settings)
-    return {name: fit_model(spark, policies, spec, vocab, f"{folder}/{name}", settings, parallelism) for name, spec in SPECS.items()}
+    """The named models, fitted side by side."""
+    with ThreadPoolExecutor(len(names)) as pool:
+        fits = {n: pool.submit(fit_model, policies, SPECS[n], levels, f"{folder}/{n}", settings) for n in names}
+        return {n: f.result() for n, f in fits.items()}
 
 
 def score(policies: DataFrame, fitted: FittedModel, settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
     """policy_id, label, probability of class 1 and prediction (1 above the threshold)."""
-    vectors = feature_vector(policies, fitted.spec, fitted.vocabulary, settings.extra_excluded_features)
+    vectors = feature_vector(policies, fitted.spec, fitted.levels, settings.extra_excluded_features)
     scored = fitted.model.transform(vectors)
     p = vector_to_array(F.col("probability"))[1]
     return scored.select(
@@ -138,7 +113,3 @@ def model_table(spark: SparkSession, models: dict[str, FittedModel], name: str)
         [(name, m.spec.label, b["max_iter"], float(b["step_size"]), b["max_depth"], m.train_policies, len(m.features), b["mean_accuracy"])],
         "model string, label string, max_iter int, step_size double, max_depth int, train_policies bigint, features int, cv_accuracy double",
     )
-
-
-def setting_of(row: dict) -> Setting:
-    return Setting(row["max_iter"], row["step_size"], row["max_depth"])

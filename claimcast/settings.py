@@ -68,8 +68,8 @@ class ScoringSettings:
     grid_max_depth: tuple[int, ...] = (2, 3, 4)
     # Classification threshold: a probability above it predicts class 1.
     threshold: float = 0.5
-    # Largest number of indicator levels per categorical column that a model accepts.
-    max_levels_per_column: int = 10_000
+    # Training policies that the search over settings uses at most; the chosen model is fitted on all.
+    search_policies: int = 10_000
     extra_excluded_features: tuple[str, ...] = field(default_factory=tuple)
 
 

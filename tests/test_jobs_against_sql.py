@@ -26,14 +26,4 @@ def test_entry_totals(spark, small_dir):
 
 
 def test_vocabulary_matches_sql(spark, small_dir, duck):
-    from claimcast.ml import models
-    from claimcast.ml.encoding import SPECS, Vocabulary
-    from claimcast.plans import reports
-
-    vocab = models.build_vocabulary(jobs._policy_table(spark, small_dir))
-    frames = []
-    for name, spec in SPECS.items():
-        cols = set(spec.categorical)
-        frames.append(Vocabulary({c: lv for c, lv in vocab.levels.items() if c in cols}).to_table(spark, name))
-    got = reports.union_all(frames).select("matrix", "column_name", "level", "level_index")
-    assert rows_of(got) == sql_rows(duck, ORACLES["category_vocabulary"])
+    assert rows_of(jobs.category_vocabulary(spark, small_dir)) == sql_rows(duck, ORACLES["category_vocabulary"])

@@ -1,13 +1,17 @@
 """Splits, folds, the vocabulary and a small search: the mechanics of training and scoring."""
 
+import shutil
 import tempfile
 from dataclasses import replace
 
+import numpy as np
+
 from pyspark.sql import functions as F
 
 from claimcast import jobs
 from claimcast.ml import models
-from claimcast.ml.encoding import CLAIMS, ENDORSEMENT, Vocabulary, feature_names, feature_vector
+from claimcast.ml.boosting import fit_trees
+from claimcast.ml.encoding import CLAIMS, SPECS, collected_levels, feature_names, feature_vector
 from claimcast.ml.search import grid, sampled_settings
 from claimcast.ml.split import split_label, stratified_folds
 from claimcast.settings import DEFAULT_SETTINGS
@@ -44,28 +48,52 @@ def test_folds_are_stratified(spark):
 
 
 def test_unseen_level_gives_zeros(spark):
-    vocab = Vocabulary({"rating_program": ["a", "b"]})
-    df = spark.createDataFrame([(1, "a"), (2, "z"), (3, None)], "policy_id long, rating_program string")
-    rows = {r[0]: (r[1], r[2]) for r in df.select("policy_id", *[e for _, e in vocab.indicators(("rating_program",))]).collect()}
-    assert rows == {1: (1, 0), 2: (0, 0), 3: (0, 0)}
+    spec = replace(CLAIMS, numeric=("driver_one_age",), categorical=("rating_program",))
+    df = spark.createDataFrame(
+        [(1, "a", 30, 0), (2, "z", 30, 0), (3, None, 30, 0), (4, "", 30, 1)],
+        "policy_id long, rating_program string, driver_one_age int, has_claim_first_14 int",
+    )
+    levels = {"rating_program": ["", "a"]}
+    assert feature_names(spec, levels) == ["driver_one_age", "rating_program_", "rating_program_a"]
+    rows = {r["policy_id"]: list(r["features"]) for r in feature_vector(df, spec, levels).collect()}
+    assert rows == {1: [30, 0, 1], 2: [30, 0, 0], 3: [30, 0, 0], 4: [30, 1, 0]}
+
+
+def test_more_trees_extend_fewer_and_learn_both_kinds_of_column():
+    random = np.random.default_rng(1)
+    table = random.integers(0, 8, (2000, 3)).astype(np.int32)
+    labels = ((table[:, 0] == 3) | (table[:, 1] > 5)).astype(float)
+    unordered = np.array([True, False, False])
+    long, short = (fit_trees(table, labels, unordered, trees, 0.3, 3) for trees in (30, 10))
+    assert np.allclose(long.margins(table, 10), short.margins(table))
+    assert ((long.margins(table) > 0) == labels).all()
 
 
 def test_small_search_fit_and_score(spark, small_dir):
     policies = jobs._policy_table(spark, small_dir)
-    fitted = models.fit_or_load(spark, policies, tempfile.mkdtemp(prefix="/tmp/models-"), SMALL, parallelism=2)
+    levels = collected_levels(jobs._vocabulary(policies))
+    folder = tempfile.mkdtemp(prefix="claimcast-models-")
+    fitted = models.fit_models(policies, levels, folder, SMALL)
     for name, m in fitted.items():
         assert sum(r["best"] for r in m.search) == 1
-        best = max(r["mean_accuracy"] for r in m.search)
-        assert m.best["mean_accuracy"] == best
-        assert all(0 <= r["mean_accuracy"] <= 1 for r in m.search)
+        assert m.best["mean_accuracy"] == max(r["mean_accuracy"] for r in m.search)
         assert not set(m.features) & set(m.spec.excluded)
-        scored = models.score(policies, m)
-        rows = scored.collect()
+        rows = models.score(policies, m).collect()
         assert len(rows) == policies.count()
         assert all(0 <= r["probability"] <= 1 and r["prediction"] == int(r["probability"] > 0.5) for r in rows)
-    names = feature_names(CLAIMS, fitted["claims"].vocabulary)
-    assert "max_endorse_count" not in names and "min_endorse_count" in names
-    assert "has_endorsement_first_7" not in feature_names(ENDORSEMENT, fitted["endorsement"].vocabulary)
+        again = models.load_model(spark, SPECS[name], f"{folder}/{name}")
+        assert sorted(models.score(policies, again).collect()) == sorted(rows)
+    assert "max_endorse_count" not in fitted["claims"].features and "min_endorse_count" in fitted["claims"].features
+    assert "has_endorsement_first_7" not in fitted["endorsement"].features
+
+
+def test_changed_values_are_seen_at_the_same_row_count(spark, small_dir, tmp_path):
+    shutil.copy(f"{small_dir}/policy_txns.parquet", tmp_path / "policy_txns.parquet")
+    before = {r[0] for r in jobs.one_hot(spark, str(tmp_path)).select("feature").distinct().collect()}
+    changed = spark.read.parquet(f"{small_dir}/policy_txns.parquet").withColumn("driver_one_gender", F.lit("changed")).toPandas()
+    changed.to_parquet(tmp_path / "policy_txns.parquet", coerce_timestamps="us")
+    after = {r[0] for r in jobs.one_hot(spark, str(tmp_path)).select("feature").distinct().collect()}
+    assert "driver_one_gender_changed" in after and "driver_one_gender_changed" not in before
 
 
 def test_matrix_is_dense(spark, small_dir):
@@ -74,8 +102,6 @@ def test_matrix_is_dense(spark, small_dir):
     per_policy = m.groupBy("policy_id").count().select("count").distinct().collect()
     assert len(per_policy) == 1
     assert m.select("policy_id").distinct().count() == policies.count()
-    vec = feature_vector(policies, ENDORSEMENT, models.build_vocabulary(policies))
-    assert vec.count() == policies.count()
 
 
 def test_claims_and_endorsement_splits_agree(spark, small_dir):
