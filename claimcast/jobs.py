@@ -29,10 +29,10 @@ from claimcast.operators.tiers import code_counts, code_groups, code_volume, vol
 from claimcast.plans import preprocess, reports
 from claimcast.plans.scoring import attach_scores
 from claimcast.schema import AMOUNT_COLUMNS, CLAIMS_CATEGORICAL, LEDGER_COLUMNS, LOADED_AT
-from claimcast.session import job_folder, table_path
+from claimcast.session import job_folder, stored, table_path
 from claimcast.settings import DEFAULT_SETTINGS
 from claimcast.sources import exports as export_parsing
-from claimcast.sources.csv_files import write_csv
+from claimcast.sources.csv_files import read_written_csv, write_csv
 from claimcast.sources.ledger import read_ledger, read_restatements
 from claimcast.streaming import jobs as stream_jobs
 from claimcast.streaming import replay
@@ -230,7 +230,7 @@ def term_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_per_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return preprocess.first_per_policy(term_table(spark, data_dir))
+    return preprocess.policy_table(_raw(spark, data_dir))
 
 
 def sort_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,6 +244,14 @@ def sort_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("policy_id", "policy_transaction_date", "row_in_policy")
 
 
+def csv_sink_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the cleaned ledger as CSV and returns what is read back from the files."""
+    cleaned = _cleaned(spark, data_dir)
+    path = job_folder(spark, "cleaned_ledger_csv", _run_key(data_dir))
+    write_csv(cleaned, path)
+    return read_written_csv(spark, path, cleaned.schema)
+
+
 # Reports ---------------------------------------------------------------------------------------
 
 
@@ -375,18 +383,13 @@ def _files_key(spark: SparkSession, path: str) -> str:
 
 def _policy_table(spark: SparkSession, data_dir: str, restated: bool = False) -> DataFrame:
     """The one-row-per-policy table, written so that encoding, training and scoring start from stored rows."""
-    folder = job_folder(spark, "policy_table")
     raw = restated_ledger(spark, data_dir).drop("restatement_id", "as_of") if restated else _raw(spark, data_dir)
-    preprocess.first_per_policy(preprocess.term_table(raw)).write.parquet(folder)
-    return spark.read.parquet(folder)
+    return stored(preprocess.policy_table(raw), "policy_table")
 
 
 def _vocabulary(policies: DataFrame) -> DataFrame:
     """The levels of the categorical columns as a stored table, so that its size is known to joins."""
-    spark = policies.sparkSession
-    folder = job_folder(spark, "vocabulary")
-    category_levels(policies, CLAIMS_CATEGORICAL).write.parquet(folder)
-    return spark.read.parquet(folder)
+    return stored(category_levels(policies, CLAIMS_CATEGORICAL), "vocabulary")
 
 
 def _models(
@@ -561,12 +564,11 @@ def stream_restatements_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_new_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the ledger in load order and scores, with the stored models, every policy that gets a
-    new eligible term row in a batch; returns each policy's latest scores."""
+    new eligible term row in a batch, from what has arrived by then; returns each policy's latest scores."""
     fitted = _models(spark, data_dir)
-    policies = _policy_table(spark, data_dir)
     folder = job_folder(spark, "term_scoring_stream")
     stream = _replayed(spark, _raw(spark, data_dir), LOADED_AT, folder, slices=4)
-    stream_jobs.run_term_scoring(stream, fitted, lambda ids: policies.join(ids, "policy_id", "left_semi"), folder)
+    stream_jobs.run_term_scoring(stream, fitted, folder)
     return stream_jobs.latest_scores(spark, folder)
 
 
@@ -579,4 +581,4 @@ def score_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = attach_scores(term_table(spark, data_dir), claims, endorse)
     path = job_folder(spark, "scored_ledger_csv", _run_key(data_dir))
     write_csv(scored, path)
-    return spark.read.schema(scored.schema).option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    return read_written_csv(spark, path, scored.schema)

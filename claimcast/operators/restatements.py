@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.schema import LEDGER_COLUMNS, LOADED_AT
+from claimcast.session import stored
 
 
 def latest_restatements(restatements: DataFrame) -> DataFrame:
@@ -30,14 +31,17 @@ def apply_restatements(ledger: DataFrame, restatements: DataFrame) -> DataFrame:
 
     Rows are copied unchanged; ``restatement_id`` names the source restatement (null for original
     rows) and ``as_of`` is the load time or the restatement time. Original rows of restated
-    policies are removed with a left anti join, so rows without a policy id always stay."""
+    policies are removed with a left anti join. Rows without a policy id always stay; they bypass the
+    join, where they would all meet in one task."""
     latest = latest_restatements(restatements).select(
         "policy_id", F.col("latest_restatement_id").alias("restatement_id")
     )
+    latest = stored(latest, "latest_restatements")
     restated = restatements.join(latest, ["policy_id", "restatement_id"], "left_semi").select(
         *LEDGER_COLUMNS, "restatement_id", F.col("restated_at").alias("as_of")
     )
-    kept = ledger.join(latest.select("policy_id"), "policy_id", "left_anti").select(
+    known = ledger.where(F.col("policy_id").isNotNull()).join(latest.select("policy_id"), "policy_id", "left_anti")
+    kept = known.unionByName(ledger.where(F.col("policy_id").isNull())).select(
         *LEDGER_COLUMNS, F.lit(None).cast("bigint").alias("restatement_id"), F.col(LOADED_AT).alias("as_of")
     )
     return kept.unionByName(restated)

@@ -1,9 +1,9 @@
 """From the raw ledger to the term table the models train on.
 
-The plan is declared lazily and left to Catalyst: the eligibility filter runs on ledger rows before
-they meet the per-policy facts, the code lookups are small tables that adaptive execution broadcasts
-once measured, and the join to the facts is a shuffle join whose skewed partitions adaptive execution
-splits. No window is partitioned by policy, so no policy's rows are ever held in a single task."""
+The eligibility filter runs on ledger rows before they meet anything else. Code lookups, per-policy facts
+and cancelled policies are written and read back before ledger rows join them: Spark then broadcasts what
+is small without shuffling the wide rows first, and adaptive execution can split a policy with very many
+rows. No window is partitioned by policy, so no policy's rows are ever held in a single task."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from claimcast.operators.cleaning import clean_ledger
 from claimcast.operators.policy_facts import policy_facts
 from claimcast.operators.tiers import code_groups
 from claimcast.schema import FIRST_PER_POLICY_COLUMNS, LEDGER_COLUMNS, POLICY_FACT_COLUMNS
+from claimcast.session import stored
 from claimcast.settings import DEFAULT_SETTINGS, ScoringSettings
 
 
@@ -33,9 +34,10 @@ def flat_cancelled_policies(cleaned: DataFrame, settings: ScoringSettings = DEFA
 
 
 def drop_flat_cancels(cleaned: DataFrame, settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Every row of policies not cancelled flat. A left anti join against the (small, distinct)
-    cancelled ids; never a collected list of ids."""
-    return cleaned.join(flat_cancelled_policies(cleaned, settings), "policy_id", "left_anti")
+    """Every row of policies not cancelled flat. A left anti join against the distinct cancelled ids;
+    never a collected list of ids."""
+    cancelled = stored(flat_cancelled_policies(cleaned, settings), "flat_cancelled_policies")
+    return cleaned.join(cancelled, "policy_id", "left_anti")
 
 
 def is_eligible_term(settings: ScoringSettings = DEFAULT_SETTINGS):
@@ -58,7 +60,7 @@ def with_row_groups(rows: DataFrame, cleaned: DataFrame, settings: ScoringSettin
     insurer group and city group."""
     out = rows
     for code_column in ("territory_code", "agency_code"):
-        out = out.join(code_groups(cleaned, code_column, settings), code_column, "left")
+        out = out.join(stored(code_groups(cleaned, code_column, settings), f"{code_column}_groups"), code_column, "left")
     return out.select(
         *rows.columns,
         "territory_group",
@@ -73,17 +75,11 @@ def term_table(raw: DataFrame, settings: ScoringSettings = DEFAULT_SETTINGS) ->
     """Eligible new-business and renewal rows of policies not cancelled flat, with every feature the
     model matrices need. Not unique per policy: a policy has one row per eligible term row."""
     cleaned = clean_ledger(raw, settings)
-    return term_table_from_cleaned(cleaned, settings)
-
-
-def term_table_from_cleaned(cleaned: DataFrame, settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
-    facts = policy_facts(cleaned, settings).where(~F.col("flat_cancel"))
-    rows = cleaned.where(is_eligible_term(settings))
-    joined = rows.join(facts, "policy_id", "inner")
-    grouped = with_row_groups(joined, cleaned, settings)
-    return grouped.select(
+    facts = stored(_lasting_policy_facts(cleaned, settings), "policy_facts")
+    rows = with_row_features(cleaned.where(is_eligible_term(settings)), cleaned, settings)
+    return rows.join(facts, "policy_id", "inner").select(
         *LEDGER_COLUMNS,
-        days_between(F.col("effective_date_endorsement"), F.col("policy_start_date")).alias("diff_effective_date_policy_start"),
+        "diff_effective_date_policy_start",
         "has_endorsement_first_7",
         "has_claim_first_14",
         "has_claim_last_14",
@@ -96,26 +92,54 @@ def term_table_from_cleaned(cleaned: DataFrame, settings: ScoringSettings = DEFA
         "min_endorse_count",
         "max_endorse_count",
         "garaging_address_count",
+        "written_premium_amt",
+        "policy_start_dow",
+        "policy_start_month",
+    )
+
+
+def _lasting_policy_facts(cleaned: DataFrame, settings: ScoringSettings) -> DataFrame:
+    """The facts of policies not cancelled flat."""
+    return policy_facts(cleaned, settings).where(~F.col("flat_cancel")).select("policy_id", *POLICY_FACT_COLUMNS)
+
+
+def with_row_features(rows: DataFrame, cleaned: DataFrame, settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Adds every feature that depends on the row alone; the volume tiers of its codes come from ``cleaned``."""
+    return with_row_groups(rows, cleaned, settings).select(
+        "*",
+        days_between(F.col("effective_date_endorsement"), F.col("policy_start_date")).alias("diff_effective_date_policy_start"),
         written_premium(F.col("written_premium_total"), F.col("written_premium_incr")).alias("written_premium_amt"),
         start_dow(F.col("policy_start_date")).alias("policy_start_dow"),
         start_month(F.col("policy_start_date")).alias("policy_start_month"),
     )
 
 
+def policy_table(raw: DataFrame, settings: ScoringSettings = DEFAULT_SETTINGS, only: DataFrame | None = None) -> DataFrame:
+    """:func:`first_per_policy` of the term table. Term rows are reduced to one per policy before they
+    meet the facts, so that join is one to one. ``only``: distinct policy ids to restrict the result to;
+    volume tiers still count the whole ledger."""
+    cleaned = clean_ledger(raw, settings)
+    wanted = cleaned if only is None else cleaned.join(only, "policy_id", "left_semi")
+    first = first_per_policy(with_row_features(wanted.where(is_eligible_term(settings)), cleaned, settings))
+    return first.join(_lasting_policy_facts(wanted, settings), "policy_id", "inner").select(*FIRST_PER_POLICY_COLUMNS)
+
+
 def first_per_policy(terms: DataFrame) -> DataFrame:
     """One row per policy: each column's first non-null value among the policy's term rows, in
     transaction-date order with null dates last; values may come from different rows.
 
     Each column is ``min`` over a struct (date is null, date, value) of its non-null rows, an ordinary
     aggregate with a partial step, so no sort of the term table and no per-policy window is needed.
-    Rows tied on the date resolve to the smallest value, so the result never depends on row order."""
+    Rows tied on the date resolve to the smallest value, so the result never depends on row order.
+    Per-policy facts are kept if ``terms`` has them."""
     date = F.col("policy_transaction_date")
     aggs = []
-    for c in FIRST_PER_POLICY_COLUMNS[1:]:
+    columns = [c for c in FIRST_PER_POLICY_COLUMNS if c in terms.columns]
+    for c in columns[1:]:
         if c in POLICY_FACT_COLUMNS:
             # Same value on every row of the policy.
             aggs.append(F.max(c).alias(c))
         else:
             key = F.struct(date.isNull().alias("n"), date.alias("d"), F.col(c).alias("v"))
             aggs.append(F.min(F.when(F.col(c).isNotNull(), key)).getField("v").alias(c))
-    return terms.groupBy("policy_id").agg(*aggs).select(*FIRST_PER_POLICY_COLUMNS)
+    return terms.groupBy("policy_id").agg(*aggs).select(*columns)

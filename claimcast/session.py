@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "claimcast", shuffle_partitions: int | None = None) -> SparkSession:
@@ -54,5 +54,13 @@ def job_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
     return f"{checkpoint_root(spark)}/claimcast/{job}/{run or uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Writes ``df`` under the shared checkpoint root and returns it as read back: joins then know its size,
+    can broadcast it from the start if it is small, and can split a skewed partition on the other side."""
+    path = job_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(data_dir: str, table: str) -> str:
     return os.path.join(data_dir, f"{table}.parquet")

@@ -1,13 +1,19 @@
-"""Plain CSV write and read back, with untrimmed text, quotes, commas and null tokens."""
+"""CSV written and read back: every value with its type, whatever text it holds."""
 
+import math
 import tempfile
+from collections import Counter
+from datetime import date
 
 from pyspark.sql import functions as F
 
-from claimcast.sources.csv_files import read_csv_strings, write_csv
+from claimcast import jobs
+from claimcast.operators.cleaning import clean_ledger
+from claimcast.sources.csv_files import read_csv_strings, read_written_csv, write_csv
+from claimcast.sources.ledger import read_ledger
 
 
-def test_round_trip_keeps_text(spark):
+def test_text_columns_of_a_written_file(spark):
     # Made-up rows for the test: spaces at the ends, a quote, a comma and a missing value.
     rows = [(1, " Hialeah", 'say "hi", ok'), (2, "MIAMI ", None), (3, "N/A", "")]
     df = spark.createDataFrame(rows, "policy_id long, garaging_city string, note string")
@@ -18,3 +24,22 @@ def test_round_trip_keeps_text(spark):
     assert got[0]["garaging_city"] == " Hialeah" and got[0]["note"] == 'say "hi", ok'
     assert got[1]["garaging_city"] == "MIAMI " and got[1]["note"] is None
     assert got[2]["garaging_city"] is None
+
+
+def test_round_trip_of_odd_values(spark):
+    # Made-up texts for the test, each awkward in a CSV file.
+    texts = [None, "", " ", "n/a", "null", "007", ' "a" ', '"', '""', "\\", '\\"', "a\\", "a,b", "a\nb", "a\r\nb", "a\rb", "\n", "\r", "\t x ", "#x", "ñ \U0001f600", " ", "﻿x"]
+    numbers = [0.1, 1e300, -5e-324, math.inf, -math.inf, math.nan, 123456789.123456789, None]
+    rows = [(t, date(1999 + i, 1, 2) if i % 3 else None, numbers[i % len(numbers)], 2**62 + i, t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows + rows[:2], "a string, d date, x double, n long, z string")
+    path = tempfile.mkdtemp(prefix="/tmp/csv-") + "/out"
+    write_csv(df, path)
+    back = read_written_csv(spark, path, df.schema)
+    assert back.schema == df.schema
+    assert Counter(map(repr, back.collect())) == Counter(map(repr, df.collect()))
+
+
+def test_cleaned_ledger_round_trip(spark, small_dir):
+    cleaned = clean_ledger(read_ledger(spark, f"{small_dir}/policy_txns.parquet"))
+    back = jobs.csv_sink_round_trip(spark, small_dir)
+    assert Counter(map(repr, back.collect())) == Counter(map(repr, cleaned.collect()))

@@ -43,9 +43,21 @@ def forced(spark):
             spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("name", ["first_per_policy", "claim_features", "agency_group", "sort_ledger", "policy_summary"])
+@pytest.mark.parametrize("name", ["first_per_policy", "term_features", "claim_features", "agency_group", "sort_ledger", "policy_summary"])
 def test_hot_policy(spark, hot_dir, forced, name):
     con = duckdb.connect()
     con.sql(f"CREATE VIEW policy_txns AS SELECT * FROM '{hot_dir}/policy_txns.parquet'")
     assert con.sql("SELECT count(*) FILTER (WHERE policy_id IS NULL) * 4 > count(*) FROM policy_txns").fetchall()[0][0]
     assert rows_of(getattr(jobs, name)(spark, hot_dir)) == sql_rows(con, ORACLES[name])
+
+
+def test_hot_policy_is_split(spark, hot_dir, forced):
+    """Without merging of small partitions, the join of term rows and facts splits the hot policy."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        terms = jobs.term_table(spark, hot_dir)
+        terms.collect()
+        plan = terms._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert any("policy_id" in line and "skew=true" in line for line in plan.splitlines())
