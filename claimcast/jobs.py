@@ -20,13 +20,14 @@ from claimcast.functions.premium import threshold_flag
 from claimcast.functions.premium import written_premium as written_premium_expr
 from claimcast.ml import models
 from claimcast.ml.encoding import CLAIMS, ENDORSEMENT, SPECS, MatrixSpec, category_levels, collected_levels, feature_names, matrix_long, one_hot_long
-from claimcast.ml.evaluation import holdout_metrics
+from claimcast.ml.evaluation import holdout_metrics, threshold_metrics
 from claimcast.ml.split import split_label
 from claimcast.operators import cleaning, restatements
 from claimcast.operators.ordering import number_rows_in_policy
 from claimcast.operators.policy_facts import policy_facts
 from claimcast.operators.tiers import code_counts, code_groups, code_volume, volume_tiers
 from claimcast.plans import preprocess, reports
+from claimcast.plans import terms as term_history
 from claimcast.plans.scoring import attach_scores
 from claimcast.schema import AMOUNT_COLUMNS, CLAIMS_CATEGORICAL, LEDGER_COLUMNS, LOADED_AT
 from claimcast.session import job_folder, stored, table_path
@@ -229,6 +230,11 @@ def term_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return preprocess.term_table(_raw(spark, data_dir))
 
 
+def terms_as_of_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of the policy when each term started, with the term's early claim and endorsement."""
+    return term_history.terms_as_of_start(_raw(spark, data_dir))
+
+
 def first_per_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return preprocess.policy_table(_raw(spark, data_dir))
 
@@ -369,6 +375,14 @@ def export_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_parsing.export_file_report(_exports(spark, data_dir))
 
 
+def _exported_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted records of all export files as ledger rows."""
+    return export_parsing.parse_exports(_exports(spark, data_dir))[0].select(*LEDGER_COLUMNS)
+
+
+def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the categories of newly exported terms differ from those of the ledger."""
+    return reports.category_drift(preprocess.term_table(_exported_rows(spark, data_dir)), term_table(spark, data_dir))
 
 
 # Model matrices, training and scoring --------------------------------------------------------
@@ -491,13 +505,22 @@ def threshold_prediction(spark: SparkSession, data_dir: str, threshold: float =
     )
 
 
-def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AUC and accuracy of both models on the held-out test policies."""
+def _held_out_scores(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Each model's scores of the test policies, which it was not fitted on."""
     policies = _policy_table(spark, data_dir)
     test = policies.where(split_label(F.col("policy_id")) == "test")
     fitted = _models(spark, data_dir, policies=policies)
-    frames = [holdout_metrics(models.score(test, fitted[name]), name) for name in ("claims", "endorsement")]
-    return reports.union_all(frames)
+    return {name: stored(models.score(test, fitted[name]), "held_out_scores") for name in SPECS}
+
+
+def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC and accuracy of both models on the held-out test policies."""
+    return reports.union_all([holdout_metrics(scored, name) for name, scored in _held_out_scores(spark, data_dir).items()])
+
+
+def threshold_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each score threshold would flag and catch among the held-out test policies, for both models."""
+    return reports.union_all([threshold_metrics(scored, name) for name, scored in _held_out_scores(spark, data_dir).items()])
 
 
 def rescore_with_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -575,10 +598,24 @@ def stream_score_new_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full run: every term row with its policy's claim and endorsement scores, written as a
     CSV export under the checkpoint folder and returned."""
-    scores = score_policies(spark, data_dir)
+    return _scored_csv(spark, term_table(spark, data_dir), score_policies(spark, data_dir), "scored_ledger_csv", data_dir)
+
+
+def score_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores the terms of new export files with the models fitted on the ledger, without refitting, and
+    writes them as CSV. Returns each term row's policy, date, type and scores as read from the files."""
+    fitted = _models(spark, data_dir)
+    rows = _exported_rows(spark, data_dir)
+    scores = _scores(spark, stored(preprocess.policy_table(rows), "exported_policies"), fitted)
+    written = _scored_csv(spark, preprocess.term_table(rows), scores, "scored_exports_csv", data_dir)
+    return written.select("policy_id", "policy_transaction_date", "transaction_type", *scores.columns[1:])
+
+
+def _scored_csv(spark: SparkSession, terms: DataFrame, scores: DataFrame, job: str, data_dir: str) -> DataFrame:
+    """Writes term rows with their policy's scores as CSV and returns them as read back."""
     claims = scores.select("policy_id", "claim_probability", "claim_prediction")
     endorse = scores.select("policy_id", "endorsement_probability", "endorsement_prediction")
-    scored = attach_scores(term_table(spark, data_dir), claims, endorse)
-    path = job_folder(spark, "scored_ledger_csv", _run_key(data_dir))
+    scored = attach_scores(terms, claims, endorse)
+    path = job_folder(spark, job, _run_key(data_dir))
     write_csv(scored, path)
     return read_written_csv(spark, path, scored.schema)

@@ -3,8 +3,6 @@ deduplicate, fill numeric nulls, lowercase text, relabel claims."""
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,11 +82,3 @@ def clean_ledger(ledger: DataFrame, settings: ScoringSettings = DEFAULT_SETTINGS
     without a policy pool under id 0), lowercased text, and loss-date rows typed 'claim'."""
     distinct = dedup_rows(ledger, [c for c in LEDGER_COLUMNS])
     return relabel_claims(lowercase_strings(fill_missing(distinct)), settings)
-
-
-_SAFE = re.compile(r"[^0-9a-z_]")
-
-
-def safe_token(text: str) -> str:
-    """Level text reduced to letters, digits and '_' for use inside a column name."""
-    return _SAFE.sub("_", text.lower())

@@ -224,6 +224,21 @@ ORACLES: dict[str, str] = {
     "drop_flat_cancels": f"{_WITH_C} SELECT * FROM c WHERE policy_id NOT IN (SELECT policy_id FROM c WHERE transaction_type = 'cancel' AND policy_transaction_date = policy_start_date)",
     "eligible_terms": f"SELECT {_COLS} FROM ({TERM_TABLE_SQL}) AS t",
     "term_features": f"SELECT policy_id, policy_transaction_date, transaction_type, written_premium_amt, policy_start_dow, policy_start_month FROM ({TERM_TABLE_SQL}) AS t",
+    "terms_as_of_start": f"""
+WITH t AS (SELECT DISTINCT policy_id, policy_start_date FROM ({TERM_TABLE_SQL}) AS e WHERE policy_start_date IS NOT NULL),
+r AS (SELECT coalesce(policy_id, 0) AS policy_id, policy_start_date, claim_date_of_loss AS loss, effective_date_endorsement AS endorsed,
+        lower(garaging_address) AS address, CAST(loaded_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS loaded FROM policy_txns)
+SELECT t.policy_id, t.policy_start_date,
+  CAST(count(DISTINCT h.loss) AS INTEGER) AS known_claims,
+  CAST(count(DISTINCT h.endorsed) AS INTEGER) AS known_endorsements,
+  CAST(count(DISTINCT h.address) AS INTEGER) AS known_addresses,
+  CAST(t.policy_start_date - max(h.loss) AS INTEGER) AS days_since_loss,
+  CAST(EXISTS (SELECT 1 FROM r WHERE r.policy_id = t.policy_id AND r.policy_start_date = t.policy_start_date
+    AND r.loss - r.policy_start_date <= {S.early_claim_window_days}) AS INTEGER) AS early_claim,
+  CAST(EXISTS (SELECT 1 FROM r WHERE r.policy_id = t.policy_id AND r.policy_start_date = t.policy_start_date
+    AND r.endorsed - r.policy_start_date <= {S.endorsement_window_days}) AS INTEGER) AS early_endorsement
+FROM t LEFT JOIN r AS h ON h.policy_id = t.policy_id AND h.loaded < CAST(t.policy_start_date AS TIMESTAMP)
+GROUP BY t.policy_id, t.policy_start_date""",
     "first_per_policy": FIRST_PER_POLICY_SQL,
     "early_claim_rate_by_age": f"{_WITH_P} SELECT age_bucket, count(*) AS policies, {_FLAG_SUM.format('has_claim_first_14')} AS early_claims, {_FLAG_SUM.format('has_claim_first_14')} / count(*) AS rate FROM p GROUP BY age_bucket",
     "flag_rates_by_segment": f"{_WITH_P}, s AS ({_SEGMENT_UNION}) SELECT segment_column, segment_value, count(*) AS policies, {_FLAG_SUM.format('has_claim_first_14')} AS early_claims, {_FLAG_SUM.format('has_endorsement_first_7')} AS early_endorsements, {_FLAG_SUM.format('has_claim_last_14')} AS late_claims FROM s GROUP BY 1, 2",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimcast.functions.buckets import city_bucket
 from claimcast.functions.dates import days_between
-from claimcast.schema import ENDORSEMENT_CATEGORICAL, LOADED_AT
+from claimcast.schema import CLAIMS_CATEGORICAL, ENDORSEMENT_CATEGORICAL, LOADED_AT
 from claimcast.settings import DEFAULT_SETTINGS, ScoringSettings
 
 
@@ -210,5 +210,32 @@ def duplicate_report(raw: DataFrame) -> DataFrame:
     )
 
 
+def category_drift(new_terms: DataFrame, known_terms: DataFrame, columns: list[str] = CLAIMS_CATEGORICAL) -> DataFrame:
+    """How far the values of each categorical column differ between two term tables.
+
+    ``drift`` is half the sum of the absolute differences between the two shares of each value, null
+    included: 0 for equal distributions, 1 without a common value, null if a side has no rows.
+    ``unseen_levels`` counts the values that only new terms hold, ``unseen_terms`` their rows."""
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in columns)
+
+    def values(terms: DataFrame, new: int) -> DataFrame:
+        return terms.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, value)", f"{new} AS new", f"{1 - new} AS known")
+
+    both = values(new_terms, 1).union(values(known_terms, 0))
+    counts = both.groupBy("column_name", "value").agg(F.sum("new").alias("new"), F.sum("known").alias("known"))
+    totals = counts.groupBy("column_name").agg(F.sum("new").alias("all_new"), F.sum("known").alias("all_known"))
+    unseen = F.col("value").isNotNull() & (F.col("known") == 0)
+    apart = F.abs(F.try_divide("new", "all_new") - F.try_divide("known", "all_known"))
+    found = counts.join(totals, "column_name").groupBy("column_name").agg(
+        (F.sum(apart) / 2).alias("drift"),
+        F.count(F.when(unseen, 1)).alias("unseen_levels"),
+        F.sum(F.when(unseen, F.col("new")).otherwise(0)).alias("unseen_terms"),
+    )
+    names = new_terms.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(found, "column_name", "left").select(
+        "column_name", "drift", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("unseen_levels", "unseen_terms")]
+    )
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)

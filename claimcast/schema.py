@@ -221,9 +221,3 @@ POLICY_FACT_COLUMNS = [
     "max_endorse_count",
     "garaging_address_count",
 ]
-
-
-def ledger_ddl(columns: list[str] | None = None) -> str:
-    """DDL string for the given ledger columns (all by default)."""
-    names = columns or LEDGER_COLUMNS
-    return ", ".join(f"{n} {LEDGER_TYPES[n].simpleString()}" for n in names)
