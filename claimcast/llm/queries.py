@@ -76,7 +76,7 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the passages of three or more lines that occur earlier."""
+    """Every document's text without the passages of three or more lines, or over 50 words, that occur earlier."""
     cleaned = line_dedup.remove_repeated_lines(_table(spark, data_dir, "documents"))
     return cleaned.select("doc.doc_id", "text", "removed_lines")
 

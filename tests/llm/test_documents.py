@@ -145,6 +145,20 @@ def test_repeated_lines_match_brute_force(spark):
     assert [got[i] for i in range(60)] == brute_lines(texts)
 
 
+def test_long_passages_on_one_or_two_lines_are_removed(spark):
+    sentences, unbroken, dense = prose(1, 30) + ". " + prose(2, 31) + ".", prose(3, 51), "".join(chr(0x4E00 + i * 7) for i in range(160))
+    two = prose(4, 20) + "\n" + prose(5, 32)
+    texts = [f"first {i}\n{x}\nlast {i}" for i, x in enumerate([sentences, unbroken, dense, two] * 2)]
+    # Part of a line repeats: what is left stays on its own line, with its white space.
+    start = prose(6, 12) + ".  " + prose(7, 13) + ". "
+    texts += [start + sentences + "\nend", "  " + prose(8, 40) + " \n\n\tx  y\n"]
+    got = {r["doc"].doc_id: r for r in line_dedup.remove_repeated_lines(docs_of(spark, [(i, t, "s") for i, t in enumerate(texts)])).collect()}
+    assert [got[i].text for i in range(4)] == texts[:4] and got[9].text == texts[9]
+    assert [got[i].text for i in range(4, 8)] == [f"first {i}\nlast {i}" for i in range(4, 8)]
+    assert [got[i].removed_lines for i in range(10)] == [0, 0, 0, 0, 1, 1, 1, 2, 1, 0]
+    assert got[8].text == start.rstrip() + "\nend"
+
+
 def test_language_of_unseen_texts(spark):
     german = "der die das und nicht schnell wasser straße über jahr haus".split()
     rows = [(i, " ".join(random.Random(i).choices(german if i % 2 else WORDS, k=30)), "de" if i % 2 else "en") for i in range(80)]
