@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 
 from claimcast.ml.boosting import BoostedTrees, fit_trees
 
-MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|head)\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+# What may stand in a head. Its end tag is optional: anything else, text included, ends it.
+_HEAD_PARTS = "|".join([
+    r"\s+", r"<!--.*?(?:-->|$)", *(rf"<{tag}\b[^>]*>.*?(?:</{tag}\s*>|$)" for tag in ("title", "script", "style", "noscript", "template")),
+    r"</?(?:base|basefont|bgsound|link|meta)\b(?:(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*>)",
+])
+MARKUP = re.compile(
+    rf"<!--.*?(?:-->|$)|<head(?:\s[^>]*)?>(?:{_HEAD_PARTS})*+(?:</head\s*>)?|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
+    r"|<(script|style|noscript|template|svg)\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    re.S | re.I,
+)
 ATTRIBUTE_WORDS = re.compile(r"(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SPACE = re.compile(r"\s+")
@@ -88,7 +97,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str, bool]]]:
             if depth:
                 close(depth)
                 links = 0
-        elif tag not in ("html", "body"):
+        elif tag not in ("html", "head", "body"):
             links = 0
             for group in (["p"] if tag in CLOSE_P else []) + ([CLOSES[tag]] if tag in CLOSES else []):
                 for d in range(len(open_nodes) - 1, 0, -1):

@@ -202,6 +202,17 @@ def test_main_text_of_pages(spark):
     assert right >= 57 and got[70].text == got[71].text == "" and got[70].n_chars == 0
 
 
+def test_open_heads_and_empty_drawings_hide_no_text():
+    def text(page):
+        return "".join(t for _, t, _ in html_text.parse(page)[1]).strip()
+
+    head = "<html><head><!-- <p>no --><title>no</title><meta content='a > b'><script>'<p>no</p>'</script>\n<link href=x>"
+    for rest in ("<body><p>yes</p>", "<p>yes</p>", "yes", "</head><body><p>yes</p></body>", "</head>yes"):
+        assert text(head + rest) == "yes"
+    assert text('<p>a<svg class="x > y" />b</p><svg><text>no</text></svg>c') == "abc"
+    assert text("<header>yes</header>") == "yes"
+
+
 def test_pipeline_keeps_clean_documents(spark, odd_docs):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     docs = odd_docs
