@@ -135,7 +135,8 @@ def close_links(fingerprints: DataFrame, max_bits: int, blocks: int, tile: int =
 
 def near_duplicate_groups(printed: DataFrame, max_bits: int, blocks: int = 6, doc_id: str = "doc_id") -> DataFrame:
     """Adds ``component_id`` to a table with a ``fingerprint`` column: the smallest document id that can
-    be reached over links, the row's own included.
+    be reached over links, the row's own included. ``group_key``, a fingerprint, tells groups apart even
+    where that id is null or repeated.
 
     ``printed`` is read more than once, so it should be a stored table. Texts without words, null ones
     included, have fingerprint 0 and are linked like any other. Rows that repeat an id or a whole row
@@ -144,10 +145,10 @@ def near_duplicate_groups(printed: DataFrame, max_bits: int, blocks: int = 6, do
     ids = saved(printed.groupBy("fingerprint").agg(F.min(doc_id).alias("first_id")), "simhash_fingerprints")
     groups = connected_components(close_links(ids.select("fingerprint"), max_bits, blocks))
     placed = ids.join(groups, ids.fingerprint == groups.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("_group")
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group_key")
     )
-    smallest = placed.groupBy("_group").agg(F.min("first_id").alias("component_id"))
-    named = saved(placed.join(smallest, "_group").select("fingerprint", "component_id"), "simhash_groups")
+    smallest = placed.groupBy("group_key").agg(F.min("first_id").alias("component_id"))
+    named = saved(placed.join(smallest, "group_key").select("fingerprint", "component_id", "group_key"), "simhash_groups")
     return printed.join(named.hint("merge"), "fingerprint")
 
 
@@ -159,5 +160,5 @@ def one_per_group(docs: DataFrame, shingle_words: int, max_bits: int, doc_id: st
     ids = F.col(f"doc.{doc_id}").alias("id")
     grouped = near_duplicate_groups(printed.select("row", ids, "fingerprint"), max_bits, doc_id="id")
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row"))
-    kept = grouped.groupBy("component_id").agg(first["row"].alias("row"))
+    kept = grouped.groupBy("group_key").agg(first["row"].alias("row"))
     return printed.join(kept.hint("merge"), "row", "left_semi").select("doc.*")

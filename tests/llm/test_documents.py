@@ -77,6 +77,12 @@ def test_fingerprints_and_groups_match_brute_force(spark, odd_docs):
     assert kept.count() == len(set(group)) and kept.columns == odd_docs.columns
 
 
+def test_unlike_groups_with_null_or_equal_ids_keep_a_row_each(spark):
+    rows = [(None, prose(i, 60), "s") for i in range(6)] + [(7, prose(10 + i, 60), "s") for i in range(4)]
+    kept = simhash_dedup.one_per_group(docs_of(spark, rows + rows[:2]), 4, 4)
+    assert sorted(r.text for r in kept.collect()) == sorted(t for _, t, _ in rows)
+
+
 def test_close_fingerprints_are_connected_across_tiles(spark):
     pick = random.Random(3)
     centre = pick.getrandbits(63)
