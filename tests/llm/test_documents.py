@@ -198,6 +198,13 @@ def test_license_notices_are_found(spark):
     assert licenses.scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_one_paragraph_may_name_two_licenses(spark):
+    rows = [(i, prose(i, 40), "s") for i in range(40)] + [(50, "Licensed under the MIT License or the Apache License, Version 2.0", "s")]
+    rows += [(51, "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "s")]
+    got = {(r.doc_id, r.license) for r in licenses.scan_licenses(docs_of(spark, rows)).collect()}
+    assert got == {(50, "MIT"), (50, "Apache-2.0"), (51, "CC-BY-NC-4.0")}
+
+
 def test_main_text_of_pages(spark):
     paragraphs = [[prose(10 * i + k, 30 + k) + "." for k in range(4)] for i in range(60)]
     layout = '<html><head><title>x</title></head><body><nav><ul><li><a href="/">Home</a></li><li><a>News</a></li></ul></nav><div class="{}">{}</div><div class="comments"><h3>Comments</h3><p>Nice one.</p></div><footer>&copy; site</footer></body></html>'
