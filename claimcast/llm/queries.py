@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimcast.llm import chat, embedding_dedup, html_text, language, licenses, line_dedup, mixing, neighbours, packing, simhash_dedup
+from claimcast.llm import chat, embedding_dedup, html_text, language, licenses, line_dedup, merkle, mixing, neighbours, packing, simhash_dedup
 from claimcast.llm.tables import saved
 from claimcast.session import table_path
 
@@ -94,3 +94,12 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def verify_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hash manifest of all documents, and which of them still match it after half of them, chosen by the
+    CRC of their ids, lost their line breaks on the way."""
+    breaks_lost = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit("")))
+    arrived = {"text": F.coalesce(breaks_lost, F.col("text"))}
+    manifest = merkle.build_manifest(_table(spark, data_dir, "documents"), ("doc_id", "source", "lang", "n_chars", "text"), arrived)
+    return manifest.drop("source", "path")
