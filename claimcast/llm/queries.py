@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimcast.llm import chat, embedding_dedup, html_text, language, licenses, line_dedup, merkle, mixing, neighbours, packing, simhash_dedup
+from claimcast.llm import chat, collocations, embedding_dedup, html_text, language, licenses, line_dedup, merkle, mixing, neighbours, packing, simhash_dedup, toxicity
 from claimcast.llm.tables import saved
 from claimcast.session import table_path
 
@@ -103,3 +103,13 @@ def verify_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     arrived = {"text": F.coalesce(breaks_lost, F.col("text"))}
     manifest = merkle.build_manifest(_table(spark, data_dir, "documents"), ("doc_id", "source", "lang", "n_chars", "text"), arrived)
     return manifest.drop("source", "path")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, by a model that learned from four fifths of the labelled ones."""
+    return toxicity.score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 best phrases of two or three words in each language of the documents."""
+    return collocations.mine_collocations(_table(spark, data_dir, "documents"))
