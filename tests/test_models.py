@@ -88,7 +88,7 @@ def test_small_search_fit_and_score(spark, small_dir):
 
 
 def test_changed_values_are_seen_at_the_same_row_count(spark, small_dir, tmp_path):
-    shutil.copy(f"{small_dir}/policy_txns.parquet", tmp_path / "policy_txns.parquet")
+    shutil.copyfile(f"{small_dir}/policy_txns.parquet", tmp_path / "policy_txns.parquet")
     before = {r[0] for r in jobs.one_hot(spark, str(tmp_path)).select("feature").distinct().collect()}
     changed = spark.read.parquet(f"{small_dir}/policy_txns.parquet").withColumn("driver_one_gender", F.lit("changed")).toPandas()
     changed.to_parquet(tmp_path / "policy_txns.parquet", coerce_timestamps="us")
