@@ -234,3 +234,10 @@ def test_pipeline_keeps_clean_documents(spark, odd_docs):
         assert docs.columns == odd_docs.columns
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert packed.agg(F.sum("length")).first()[0] > 0
+
+
+def test_unlabelled_documents_pass_the_language_stage(spark, odd_docs):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert kept.columns == odd_docs.columns and kept.count() == odd_docs.where("trim(text) rlike '[a-z]'").count() > 30
