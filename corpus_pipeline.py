@@ -19,8 +19,11 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without any letter and those whose language is uncertain."""
+    """Drops documents without any letter and those whose language is uncertain. Where no document says its
+    language there is none to learn, and every document with a letter stays."""
     model = language.train_language_model(docs.where(~language.held_out() & F.col("doc_id").isNotNull()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = language.with_language(docs.select(F.struct("*").alias("doc")), model, "doc.text")
     certain = (F.col("language.lang_pred") != language.UNDETERMINED) & (F.col("language.score") >= LEAST_LANGUAGE_SCORE)
     return rows.where(certain).select("doc.*")
