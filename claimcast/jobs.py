@@ -33,7 +33,7 @@ from claimcast.schema import AMOUNT_COLUMNS, CLAIMS_CATEGORICAL, LEDGER_COLUMNS,
 from claimcast.session import job_folder, stored, table_path
 from claimcast.settings import DEFAULT_SETTINGS
 from claimcast.sources import exports as export_parsing
-from claimcast.sources.csv_files import read_written_csv, write_csv
+from claimcast.sources.csv_files import read_ledger_csv, read_written_csv, write_csv
 from claimcast.sources.ledger import read_ledger, read_restatements
 from claimcast.streaming import jobs as stream_jobs
 from claimcast.streaming import replay
@@ -385,6 +385,14 @@ def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_drift(preprocess.term_table(_exported_rows(spark, data_dir)), term_table(spark, data_dir))
 
 
+def import_ledger(spark: SparkSession, csv_path: str, data_dir: str, multi_line: bool = False) -> DataFrame:
+    """Makes the ledger table of a new ``data_dir`` from CSV files, so that every job here can run on it, and
+    returns the rejected records. Fails if the folder already has a ledger."""
+    accepted, rejected = read_ledger_csv(spark, csv_path, multi_line)
+    accepted.write.parquet(table_path(data_dir, "policy_txns"))
+    return rejected
+
+
 # Model matrices, training and scoring --------------------------------------------------------
 
 

@@ -5,7 +5,7 @@ start. Rows built here do not: they suit training a model that scores terms on t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcast.functions.dates import days_between
@@ -17,8 +17,14 @@ from claimcast.settings import DEFAULT_SETTINGS, ScoringSettings
 _MICROS_A_DAY = 86_400_000_000
 
 
-def _started_terms(rows: DataFrame, settings: ScoringSettings) -> DataFrame:
-    """One row per policy and start date with an eligible term row, with both outcomes of that term."""
+def history_rows(raw: DataFrame, settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Ledger rows cleaned row by row. Repeats stay: nothing built from terms here counts a row twice."""
+    return relabel_claims(lowercase_strings(fill_missing(raw)), settings)
+
+
+def started_terms(rows: DataFrame, settings: ScoringSettings = DEFAULT_SETTINGS, **more: Column) -> DataFrame:
+    """One row per policy and start date with an eligible term row, with both outcomes of that term and
+    ``more`` aggregates over the policy's rows with that start."""
     start = F.col("policy_start_date")
     flat_cancel = (F.col("transaction_type") == settings.cancel_type) & (F.col("policy_transaction_date") == start)
 
@@ -30,6 +36,7 @@ def _started_terms(rows: DataFrame, settings: ScoringSettings) -> DataFrame:
         F.bool_or(flat_cancel).alias("flat_cancel"),
         early("claim_date_of_loss", settings.early_claim_window_days).alias("early_claim"),
         early("effective_date_endorsement", settings.endorsement_window_days).alias("early_endorsement"),
+        *[value.alias(name) for name, value in more.items()],
     )
     cancelled = starts.where("flat_cancel").select("policy_id").distinct()
     return starts.where("eligible").drop("eligible", "flat_cancel").join(cancelled, "policy_id", "left_anti")
@@ -54,14 +61,15 @@ def _news_by_day(rows: DataFrame) -> DataFrame:
 def terms_as_of_start(raw: DataFrame, settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per policy and term start: losses, endorsements and addresses known from rows loaded before
     that day, days since the latest known loss, and whether the term had an early claim or endorsement.
+    Rows without a load time are no history, since they may have come later.
 
     History is counted by running totals over a policy's days. That window holds at most a row per
     calendar day and term start, however many ledger rows the policy has."""
-    rows = relabel_claims(lowercase_strings(fill_missing(raw)), settings)
-    terms = _started_terms(rows, settings).withColumn("day", F.unix_date("policy_start_date"))
+    rows = history_rows(raw, settings)
+    terms = started_terms(rows, settings).withColumn("day", F.unix_date("policy_start_date"))
     earlier = Window.partitionBy("policy_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
     known = lambda news: F.coalesce(F.sum(news).over(earlier), F.lit(0)).cast("int")
-    timeline = terms.unionByName(_news_by_day(rows), allowMissingColumns=True).select(
+    timeline = terms.unionByName(_news_by_day(rows.where(F.col(LOADED_AT).isNotNull())), allowMissingColumns=True).select(
         "policy_id",
         "policy_start_date",
         known("claims").alias("known_claims"),
