@@ -26,7 +26,7 @@ from claimcast.operators import cleaning, restatements
 from claimcast.operators.ordering import number_rows_in_policy
 from claimcast.operators.policy_facts import policy_facts
 from claimcast.operators.tiers import code_counts, code_groups, code_volume, volume_tiers
-from claimcast.plans import preprocess, reports
+from claimcast.plans import outcomes, preprocess, reports
 from claimcast.plans import terms as term_history
 from claimcast.plans.scoring import attach_scores
 from claimcast.schema import AMOUNT_COLUMNS, CLAIMS_CATEGORICAL, LEDGER_COLUMNS, LOADED_AT
@@ -325,6 +325,21 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.duplicate_report(_raw(spark, data_dir))
 
 
+def time_to_first_claim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long new business and renewal terms stay free of claims, terms cut short included."""
+    return outcomes.time_to_first_claim(_raw(spark, data_dir))
+
+
+def agency_claim_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agencies whose new terms begin to bring clearly more early claims than before, month by month."""
+    return outcomes.agency_claim_alarms(_raw(spark, data_dir))
+
+
+def agency_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premium earned against losses incurred, per agency and year."""
+    return outcomes.agency_loss_ratio(_raw(spark, data_dir))
+
+
 # Restatements ----------------------------------------------------------------------------------
 
 
@@ -585,12 +600,13 @@ def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_restatements_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streams restatements in restated_at order into the restatement log and returns the merged
-    ledger after the whole stream."""
+    """Streams restatements in restated_at order into a table that starts as the ledger, and returns the
+    table after the whole stream."""
     folder = job_folder(spark, "restatements_stream")
     stream = _replayed(spark, _restatements(spark, data_dir), "restated_at", folder, slices=4)
-    stream_jobs.run_restatement_log(stream, folder)
-    return stream_jobs.merged_ledger(spark, _raw(spark, data_dir), folder)
+    stream_jobs.start_merged_ledger(_raw(spark, data_dir), folder)
+    stream_jobs.run_restatement_merge(stream, folder)
+    return stream_jobs.merged_ledger(spark, folder)
 
 
 def stream_score_new_terms(spark: SparkSession, data_dir: str) -> DataFrame:

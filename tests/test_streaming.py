@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from claimcast import jobs
 from claimcast.operators import cleaning
 from claimcast.operators.policy_facts import policy_facts
+from claimcast.operators.restatements import apply_restatements
 from claimcast.schema import LOADED_AT
-from claimcast.sources.ledger import read_ledger
+from claimcast.sources.ledger import read_ledger, read_restatements
 from claimcast.streaming import jobs as stream_jobs
 from claimcast.streaming import replay
+from claimcast.streaming.tables import KeyedTable
 from tests.helpers import rows_of
 
 
@@ -92,3 +94,37 @@ def test_daily_activity_stream_counts(spark, small_dir):
     acts = stream_jobs.activity_rows(raw)
     want = acts.groupBy("activity_date", "transaction_type").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("policy_id").alias("policies"))
     assert got == {(r["activity_date"], r["transaction_type"]): (r["rows"], r["policies"]) for r in want.collect()}
+
+
+def test_flags_can_be_read_after_any_batch_and_batches_may_run_again(spark, small_dir):
+    raw = read_ledger(spark, f"{small_dir}/policy_txns.parquet")
+    half = raw.select(F.percentile_approx(F.unix_micros(LOADED_AT), 0.5)).first()[0]
+    early = raw.where(F.unix_micros(LOADED_AT) <= half)
+    folder = tempfile.mkdtemp(prefix="/tmp/upsert-")
+    table = KeyedTable(spark, folder, ("policy_id",), buckets=4)
+    count = lambda rows: rows.groupBy("policy_id").agg(F.sum("n").alias("n"))
+    ones = lambda rows: count(rows.select("policy_id", F.lit(1).cast("long").alias("n")))
+    table.upsert(ones(early), 0, count)
+    assert rows_of(table.read()) == rows_of(ones(early))
+    for _ in range(2):
+        table.upsert(ones(raw.where(F.unix_micros(LOADED_AT) > half)), 1, count)
+        assert rows_of(table.read()) == rows_of(ones(raw))
+    untouched = ones(early).where("policy_id IS NOT NULL").limit(1)
+    table.upsert(untouched, 2, count)
+    assert spark.read.parquet(f"{folder}/rows/batch_id=2").select("bucket").distinct().count() == 1
+
+
+def test_older_restatement_never_replaces_a_newer_one(spark, small_dir):
+    ledger = read_ledger(spark, f"{small_dir}/policy_txns.parquet").limit(200)
+    restated = read_restatements(spark, f"{small_dir}/policy_restatements.parquet")
+    folder = tempfile.mkdtemp(prefix="/tmp/restated-")
+    # Newest first, and every restatement cut in two.
+    halves = restated.withColumn("half", F.pmod(F.xxhash64(*restated.columns), F.lit(2)))
+    times = sorted({r[0] for r in restated.select(F.trunc("restated_at", "year")).distinct().collect()}, reverse=True)
+    for year in times:
+        for half in (0, 1):
+            part = halves.where((F.trunc("restated_at", "year") == F.lit(year)) & (F.col("half") == half)).drop("half")
+            part.coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+    stream_jobs.start_merged_ledger(ledger, folder)
+    stream_jobs.run_restatement_merge(replay.arrivals(spark, f"{folder}/landing", restated.schema, 1), folder)
+    assert rows_of(stream_jobs.merged_ledger(spark, folder)) == rows_of(apply_restatements(ledger, restated))
