@@ -241,3 +241,35 @@ def test_unlabelled_documents_pass_the_language_stage(spark, odd_docs):
     unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.where("trim(text) rlike '[a-z]'").count() > 30
+
+
+def test_wrapped_license_headers_get_their_own_name(spark):
+    gnu = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU {}General Public License as published
+by the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice.
+"""
+    headers = {
+        "MIT": """Permission is hereby granted, free of charge, to any person obtaining a
+copy of this software and associated documentation files (the "Software"),
+to deal in the Software without restriction""",
+        "GPL-3.0": gnu.format(""),
+        "AGPL-3.0": gnu.format("Affero "),
+        "BSD-2-Clause": bsd,
+        "BSD-3-Clause": bsd + """
+2. Neither the name of the copyright holder nor the names of its
+contributors may be used to endorse or promote products""",
+    }
+    rows = [(i, prose(i, 40) + "\n" + prose(100 + i, 40), "s") for i in range(40)]
+    for n, mark in enumerate(("", " * ", "# ")):
+        for i, text in enumerate(headers.values()):
+            commented = "\n".join(mark + line for line in text.split("\n"))
+            rows.append((100 + 10 * n + i, prose(200 + i, 30) + "\n\n" + commented + "\n\n" + prose(300 + i, 30), "s"))
+    got = collections.defaultdict(set)
+    for r in licenses.scan_licenses(docs_of(spark, rows)).collect():
+        got[r.doc_id].add(r.license)
+    assert got == {100 + 10 * n + i: {name} for n in range(3) for i, name in enumerate(headers)}
