@@ -4,13 +4,13 @@ The mix is a sequence of slots of ``block_words`` words each. A slot's van der C
 with the bits reversed) falls into one source's interval of the cumulative targets, which spreads every
 source evenly over the mix. A source's documents lie end to end in a shuffled order and are cut into
 blocks of the same size; its n-th slot takes its n-th block, and a source that is to give more than it
-has starts over."""
+has starts over. The order follows from a hash of what the rows hold, not from how they are stored."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcast.llm.running import totals_before
@@ -97,13 +97,14 @@ def slot_schedule(targets: DataFrame, block_words: int) -> DataFrame:
 
 def mix(sizes: DataFrame, targets: DataFrame, settings: MixSettings) -> DataFrame:
     """The mix as pieces of documents: ``slot, key, repeat, first_word, words``, to be read in order of
-    slot, repeat and place in the source. ``sizes``: ``key`` (unique), ``source``, ``size`` in words.
+    slot, repeat and place in the source. ``sizes``: ``key`` (unique), ``source``, ``size`` in words, and
+    ``mark``, a hash that shuffles the rows.
 
     Documents without words give no piece. Every source gives its target, rounded down to a word."""
     shuffled = (
         sizes.where("size > 0")
         .join(targets.select(F.col("source").alias("_s"), "number", "n_docs", "source_size", "target"), F.col("source").eqNullSafe(F.col("_s")))
-        .select("key", "size", "number", "source_size", "target", F.xxhash64(F.lit(settings.seed), "key").alias("_h"), "n_docs")
+        .select("key", "size", "number", "source_size", "target", F.xxhash64(F.lit(settings.seed), "mark").alias("_h"), "n_docs")
         .withColumn("_bits", F.length(F.bin(F.floor(F.col("n_docs") / ROWS_A_BLOCK))).cast("int"))
         .withColumn("_block", F.expr("shiftrightunsigned(_h, 64 - _bits)"))
     )
@@ -126,9 +127,14 @@ def mix(sizes: DataFrame, targets: DataFrame, settings: MixSettings) -> DataFram
     )
 
 
+def content_mark(docs: DataFrame) -> Column:
+    """A hash of a row's id, source and text. Rows that share all three may swap places, which changes nothing."""
+    return F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in ("doc_id", "source", "text")])
+
+
 def keyed_documents(docs: DataFrame) -> DataFrame:
     """A stored table of the rows of ``docs`` as ``doc``, each with a unique ``key`` and its ``size`` in words."""
-    keyed = docs.select(F.monotonically_increasing_id().alias("key"), word_count().alias("size"), F.struct("*").alias("doc"))
+    keyed = docs.select(F.monotonically_increasing_id().alias("key"), content_mark(docs).alias("mark"), word_count().alias("size"), F.struct("*").alias("doc"))
     return saved(keyed, "mixing_documents")
 
 
@@ -138,7 +144,7 @@ def taken_words(docs: DataFrame, settings: MixSettings) -> DataFrame:
 
     Null or empty texts have size 0 and are never taken; a null source is a source of its own. Rows that
     repeat an id or a whole row count and are taken separately. An empty table gives an empty result."""
-    sized = docs.select("doc_id", "source", F.monotonically_increasing_id().alias("key"), word_count().alias("size"))
+    sized = docs.select("doc_id", "source", F.monotonically_increasing_id().alias("key"), content_mark(docs).alias("mark"), word_count().alias("size"))
     sizes = saved(sized, "mixing_sizes")
     targets = saved(source_targets(sizes, settings), "mixing_targets")
     taken = mix(sizes, targets, settings).groupBy("key").agg(F.sum("words").alias("taken"))
@@ -151,15 +157,19 @@ def taken_words(docs: DataFrame, settings: MixSettings) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, settings: MixSettings) -> DataFrame:
     """The documents of the mix with the columns of ``docs``: a document appears once for each time it is
-    used. Where a source's target ends inside a document, that copy ends there, and so does its n_chars."""
+    used. Where a source's target ends inside a document, that copy ends there, and so does its n_chars.
+
+    Each partition holds an even share of the mix in the order of its slots, so whoever reads the rows as they
+    are stored, as packing does, meets the sources in turn."""
     keyed = keyed_documents(docs)
-    sizes = keyed.select("key", "doc.source", "size")
+    sizes = keyed.select("key", "mark", "doc.source", "size")
     targets = saved(source_targets(sizes, settings), "mixing_targets")
-    uses = mix(sizes, targets, settings).groupBy("key", "repeat").agg(F.sum("words").alias("words"))
+    uses = mix(sizes, targets, settings).groupBy("key", "repeat").agg(F.sum("words").alias("words"), F.min("slot").alias("slot"))
     words = F.regexp_extract_all("doc.text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     partial = F.col("words") < F.col("size")
     text = F.when(partial, F.array_join(F.slice(words, 1, F.col("words").cast("int")), "")).otherwise(F.col("doc.text"))
     changed = {"text": text}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(partial, F.length(text).cast("long")).otherwise(F.col("doc.n_chars"))
-    return keyed.join(uses.hint("merge"), "key").select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
+    in_turn = keyed.join(uses.hint("merge"), "key").sortWithinPartitions("slot", "repeat", "mark")
+    return in_turn.select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])

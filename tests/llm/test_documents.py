@@ -273,3 +273,43 @@ contributors may be used to endorse or promote products""",
     for r in licenses.scan_licenses(docs_of(spark, rows)).collect():
         got[r.doc_id].add(r.license)
     assert got == {100 + 10 * n + i: {name} for n in range(3) for i, name in enumerate(headers)}
+
+
+def brute_targets(sizes, weights=(3, 1, 2), share=1.5, most=2):
+    """Shares out words by weight; sources at their limit leave the rest to the others."""
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, (s or "").encode())))}
+    targets, free, rest = {}, set(sizes), share * sum(sizes.values())
+    while free:
+        total = sum(weight[s] for s in free)
+        full = {s for s in free if rest * weight[s] / total > most * sizes[s]}
+        if not full:
+            return targets | {s: rest * weight[s] / total for s in free}
+        targets |= {s: most * sizes[s] for s in full}
+        free, rest = free - full, rest - sum(most * sizes[s] for s in full)
+    return targets
+
+
+def test_mix_does_not_depend_on_how_rows_are_stored(odd_docs):
+    settings = mixing.MixSettings(block_words=64)
+    one, other = (mixing.taken_words(docs, settings).collect() for docs in (odd_docs.repartition(7), odd_docs.coalesce(1).orderBy(F.desc("doc_id"))))
+    assert sorted(map(repr, one)) == sorted(map(repr, other))
+    sizes = {r.source: r.source_size for r in one}
+    assert {r.source: r.target for r in one} == pytest.approx(brute_targets(sizes))
+
+
+def test_mix_and_packed_sequences_take_the_sources_in_turn(spark):
+    # Sources lie one after the other in the table, and half of all words are of the last.
+    docs = docs_of(spark, [(i, prose(i, 30), f"s{max(0, i // 60 - 2)}") for i in range(360)]).coalesce(1)
+    mixed = saved(mixing.mixed_documents(docs, mixing.MixSettings(block_words=30)).coalesce(1), "test_mix")
+    source = {r.doc_id: r.source for r in docs.collect()}
+    order = [source[r.doc_id] for r in mixed.collect()]
+    share = collections.Counter(order)
+    for a in range(0, len(order) - 60, 60):
+        part = collections.Counter(order[a : a + 60])
+        assert all(abs(part[s] / 60 - n / len(order)) < 0.15 for s, n in share.items())
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    sequences = collections.defaultdict(set)
+    for r in packing.pack_documents(mixed, path, capacity=1024).select("sequence_id", "doc_id").collect():
+        sequences[r.sequence_id].add(source[r.doc_id])
+    full = sum(len(s) == len(share) for s in sequences.values())
+    assert full >= 0.8 * len(sequences)
