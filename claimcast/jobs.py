@@ -18,7 +18,7 @@ from claimcast.functions.dates import days_between as days_between_expr
 from claimcast.functions.dates import start_dow, start_month
 from claimcast.functions.premium import threshold_flag
 from claimcast.functions.premium import written_premium as written_premium_expr
-from claimcast.ml import models
+from claimcast.ml import backtest, models
 from claimcast.ml.encoding import CLAIMS, ENDORSEMENT, SPECS, MatrixSpec, category_levels, collected_levels, feature_names, matrix_long, one_hot_long
 from claimcast.ml.evaluation import holdout_metrics, threshold_metrics
 from claimcast.ml.split import split_label
@@ -541,6 +541,11 @@ def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.union_all([holdout_metrics(scored, name) for name, scored in _held_out_scores(spark, data_dir).items()])
 
 
+def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each year's early claims and endorsements are predicted from earlier years alone."""
+    return backtest.backtest_by_year(backtest.terms_on_first_day(_raw(spark, data_dir)))
+
+
 def threshold_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each score threshold would flag and catch among the held-out test policies, for both models."""
     return reports.union_all([threshold_metrics(scored, name) for name, scored in _held_out_scores(spark, data_dir).items()])

@@ -124,8 +124,8 @@ def policy_table(raw: DataFrame, settings: ScoringSettings = DEFAULT_SETTINGS, o
     return first.join(_lasting_policy_facts(wanted, settings), "policy_id", "inner").select(*FIRST_PER_POLICY_COLUMNS)
 
 
-def first_per_policy(terms: DataFrame) -> DataFrame:
-    """One row per policy: each column's first non-null value among the policy's term rows, in
+def first_per_policy(terms: DataFrame, keys: tuple[str, ...] = ("policy_id",)) -> DataFrame:
+    """One row per policy, or per other ``keys``: each column's first non-null value among the policy's term rows, in
     transaction-date order with null dates last; values may come from different rows.
 
     Each column is ``min`` over a struct (date is null, date, value) of its non-null rows, an ordinary
@@ -134,12 +134,12 @@ def first_per_policy(terms: DataFrame) -> DataFrame:
     Per-policy facts are kept if ``terms`` has them."""
     date = F.col("policy_transaction_date")
     aggs = []
-    columns = [c for c in FIRST_PER_POLICY_COLUMNS if c in terms.columns]
-    for c in columns[1:]:
+    columns = [c for c in FIRST_PER_POLICY_COLUMNS if c in terms.columns and c not in keys]
+    for c in columns:
         if c in POLICY_FACT_COLUMNS:
             # Same value on every row of the policy.
             aggs.append(F.max(c).alias(c))
         else:
             key = F.struct(date.isNull().alias("n"), date.alias("d"), F.col(c).alias("v"))
             aggs.append(F.min(F.when(F.col(c).isNotNull(), key)).getField("v").alias(c))
-    return terms.groupBy("policy_id").agg(*aggs).select(*columns)
+    return terms.groupBy(*keys).agg(*aggs).select(*keys, *columns)
