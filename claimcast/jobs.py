@@ -19,7 +19,7 @@ from claimcast.functions.dates import start_dow, start_month
 from claimcast.functions.premium import threshold_flag
 from claimcast.functions.premium import written_premium as written_premium_expr
 from claimcast.ml import backtest, models
-from claimcast.ml.encoding import CLAIMS, ENDORSEMENT, SPECS, MatrixSpec, category_levels, collected_levels, feature_names, matrix_long, one_hot_long
+from claimcast.ml.encoding import CLAIMS, ENDORSEMENT, SPECS, MatrixSpec, category_levels, collected_levels, matrix_long, one_hot_long
 from claimcast.ml.evaluation import holdout_metrics, threshold_metrics
 from claimcast.ml.split import split_label
 from claimcast.operators import cleaning, restatements
@@ -466,9 +466,15 @@ def endorsement_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features each model uses, after identifiers, labels and leaking columns are removed."""
-    levels = collected_levels(_vocabulary(_policy_table(spark, data_dir)))
-    rows = [(spec.name, f) for spec in (CLAIMS, ENDORSEMENT) for f in feature_names(spec, levels, DEFAULT_SETTINGS.extra_excluded_features)]
-    return spark.createDataFrame(rows, "model string, feature string")
+    vocabulary = _vocabulary(_policy_table(spark, data_dir))
+    indicators = vocabulary.select("column_name", F.concat("column_name", F.lit("_"), "level").alias("feature"))
+    frames = []
+    for spec in SPECS.values():
+        excluded = [*spec.excluded, *DEFAULT_SETTINGS.extra_excluded_features]
+        numeric = spark.createDataFrame([(c,) for c in spec.numeric], "feature string")
+        names = numeric.union(indicators.where(F.col("column_name").isin(*spec.categorical)).select("feature"))
+        frames.append(names.where(~F.col("feature").isin(*excluded)).select(F.lit(spec.name).alias("model"), "feature"))
+    return reports.union_all(frames)
 
 
 def claims_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -642,6 +648,8 @@ def score_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored_csv(spark: SparkSession, terms: DataFrame, scores: DataFrame, job: str, data_dir: str) -> DataFrame:
     """Writes term rows with their policy's scores as CSV and returns them as read back."""
+    # Written first: the two halves below would each run both models.
+    scores = stored(scores, "policy_scores")
     claims = scores.select("policy_id", "claim_probability", "claim_prediction")
     endorse = scores.select("policy_id", "endorsement_probability", "endorsement_prediction")
     scored = attach_scores(terms, claims, endorse)

@@ -50,7 +50,8 @@ def apply_restatements(ledger: DataFrame, restatements: DataFrame) -> DataFrame:
 def restatement_audit(ledger: DataFrame, restatements: DataFrame) -> DataFrame:
     """Per restated policy: restatements received, original and restated row counts, and original
     rows that landed after the latest restatement."""
-    latest = latest_restatements(restatements)
+    # Stored, so that a policy with very many ledger rows can be split where they meet.
+    latest = stored(latest_restatements(restatements), "latest_restatements")
     originals = ledger.join(latest.select("policy_id", "latest_restated_at"), "policy_id", "inner").groupBy("policy_id").agg(
         F.count(F.lit(1)).alias("original_rows"),
         F.sum(F.when(F.col(LOADED_AT) > F.col("latest_restated_at"), 1).otherwise(0)).cast("long").alias("late_original_rows"),

@@ -108,3 +108,9 @@ def test_claims_and_endorsement_splits_agree(spark, small_dir):
     a = {r["policy_id"]: r["split"] for r in jobs.claims_split(spark, small_dir).collect()}
     b = {r["policy_id"]: r["split"] for r in jobs.endorsement_split(spark, small_dir).collect()}
     assert a == b
+
+
+def test_selected_features_are_those_of_the_fitted_models(spark, small_dir):
+    levels = collected_levels(jobs._vocabulary(jobs._policy_table(spark, small_dir)))
+    want = {(name, f) for name, spec in SPECS.items() for f in feature_names(spec, levels)}
+    assert sorted(map(tuple, jobs.select_features(spark, small_dir).collect())) == sorted(want)
