@@ -3,7 +3,8 @@
 On unit vectors a cosine threshold is a distance. A cover tree nests balls whose radii halve from level to
 level. Two nodes whose balls are too far apart hold no pair, two whose balls lie close enough hold only
 pairs, and just the rest is split further and finally compared. Whole blocks of links are counted
-without being listed.
+without being listed. Leaves are compared along a few orthonormal directions first: a distance along them
+never exceeds the full one, so a pair that is too far apart there needs no full comparison.
 
 Spark lays out the top of the tree: pivots from a bounded sample, each vector with its nearest pivot and
 in rings around it, no block larger than ``block_size``. Pairs of blocks that the same bounds cannot
@@ -25,6 +26,32 @@ SLACK = 1e-7
 LEAF = 64
 # Children of a node; what they do not cover becomes one more child with its own radius.
 CHILDREN = 24
+# Orthonormal directions of the first comparison, and the share of pairs above which it saves nothing.
+DIRECTIONS = 16
+DENSE = 0.05
+
+
+def bounding_factors(points: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices such that ``left[i] @ right[j] < 0`` only if points i and j are more than ``limit`` apart.
+
+    With p and q the points along the directions, ``2pq - pp - qq + limit ** 2`` is written as one product."""
+    width = points.shape[1]
+    axes = np.linalg.qr(np.random.default_rng(3).standard_normal((width, min(width, DIRECTIONS))))[0]
+    along = points @ axes
+    squares, ones = (along**2).sum(1, keepdims=True), np.ones((len(points), 1))
+    # Single precision errs by less than the slack added here.
+    left, right = np.hstack([2 * along, ones, limit**2 + 1e-5 - squares]), np.hstack([along, -squares, ones])
+    return left.astype(np.float32), right.astype(np.float32)
+
+
+def close_pairs(x: np.ndarray, y: np.ndarray, left: np.ndarray, right: np.ndarray, cosine: float) -> np.ndarray:
+    """Which rows of ``x`` and ``y`` have at least this cosine, given their bounding factors."""
+    maybe = left @ right.T >= 0
+    if np.count_nonzero(maybe) > DENSE * maybe.size:
+        return x @ y.T >= cosine
+    i, j = np.nonzero(maybe)
+    maybe[i, j] = (x[i] * y[j]).sum(1) >= cosine
+    return maybe
 
 
 class CoverTree:
@@ -71,6 +98,7 @@ def linked(a: np.ndarray, b: np.ndarray | None, copies_a: np.ndarray, copies_b:
     right = left if b is None else CoverTree(b)
     b = a if b is None else b
     same, shift = right is left, 0 if right is left else len(a)
+    left_factor, right_factor = bounding_factors(a, limit)[0], bounding_factors(b, limit)[1]
     counts_a = np.zeros(len(a), np.int64)
     counts_b = counts_a if same else np.zeros(len(b), np.int64)
     group = np.arange(len(a) + (0 if same else len(b)))
@@ -113,7 +141,7 @@ def linked(a: np.ndarray, b: np.ndarray | None, copies_a: np.ndarray, copies_b:
         else:
             for at in range(0, len(x), 1024):
                 part = x[at : at + 1024]
-                close = a[part] @ b[y].T >= cosine
+                close = close_pairs(a[part], b[y], left_factor[part], right_factor[y], cosine)
                 if itself:
                     close[np.arange(len(part)), np.arange(at, at + len(part))] = False
                 if close.any():
@@ -126,7 +154,7 @@ def linked(a: np.ndarray, b: np.ndarray | None, copies_a: np.ndarray, copies_b:
     return counts_a, counts_b, groups[: len(a)], groups[shift:]
 
 
-def link_embeddings(vectors: DataFrame, cosine: float, block_size: int = 2048, max_pivots: int = 1024) -> DataFrame:
+def link_embeddings(vectors: DataFrame, cosine: float, block_size: int = 8192, max_pivots: int = 1024) -> DataFrame:
     """One row per row of ``vectors`` (``vec_id, embedding, label``): ``vec_id, n_links, component_id, kept``.
 
     Rows link when their labels are equal and not null, their vectors have the same length and their
@@ -137,10 +165,12 @@ def link_embeddings(vectors: DataFrame, cosine: float, block_size: int = 2048, m
     spark = vectors.sparkSession
     rows = vectors.select("vec_id", "embedding", "label")
     comparable = rows.where(usable() & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
-    # Equal vectors are compared once, as the one with the smallest id.
-    same = comparable.groupBy("label", "embedding").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies"))
-    distinct = saved(same.withColumn("kind", F.struct("label", F.size("embedding").alias("width"))), "distinct_vectors")
-    sample = hashed_sample(distinct.select("rep", "kind", "embedding"), "rep", max(1, min(max_pivots, distinct.count() // block_size))).collect()
+    # Equal vectors are compared once, under their smallest id and a number of their own, since unlike vectors may
+    # share an id. The number is written down here, so that it stays the same from now on.
+    same = comparable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+    distinct = same.select("label", "embedding", "first_id", "copies", F.monotonically_increasing_id().alias("rep"))
+    distinct = saved(distinct.withColumn("kind", F.struct("label", F.size("embedding").alias("width"))), "distinct_vectors")
+    sample = hashed_sample(distinct.select("embedding", "kind"), "embedding", max(1, min(max_pivots, distinct.count() // block_size))).collect()
     pivots: dict[tuple, list] = {}
     for number, row in enumerate(sample):
         pivots.setdefault(tuple(row["kind"]), []).append((number, unit(np.array([row["embedding"]], np.float64))[0]))
@@ -208,14 +238,16 @@ def link_embeddings(vectors: DataFrame, cosine: float, block_size: int = 2048, m
 
     found = saved(work.groupBy("pair").applyInPandas(compare, "rep long, links long, near long"), "vector_links")
     counts = found.groupBy("rep").agg(F.sum("links").alias("links"))
-    groups = connected_components(found.select("rep", "near"))
-    results = saved(
-        distinct.select("label", "embedding", "rep", "copies")
+    groups = connected_components(found.select("rep", "near")).withColumnRenamed("node", "rep")
+    grouped = saved(
+        distinct.select("label", "embedding", "rep", "first_id", "copies")
         .join(counts, "rep", "left")
-        .join(groups.withColumnRenamed("node", "rep"), "rep", "left")
-        .select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "rep").alias("component_id")),
+        .join(groups, "rep", "left")
+        .select("label", "embedding", "first_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "rep").alias("component")),
         "vector_groups",
     )
+    smallest = saved(grouped.groupBy("component").agg(F.min("first_id").alias("component_id")), "vector_group_ids")
+    results = saved(grouped.join(smallest, "component").select("label", "embedding", "n_links", "component_id"), "vector_results")
     linked_rows = comparable.join(results, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
     others = rows.where(~(usable() & F.col("label").isNotNull() & F.col("vec_id").isNotNull()))
     everyone = linked_rows.union(others.select("vec_id", F.lit(0).cast("long"), "vec_id"))

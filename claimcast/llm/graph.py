@@ -2,7 +2,8 @@
 
 Each step relinks neighbours to the smallest node they can see, so the graph shrinks to stars whose
 centre is the smallest node of the component. Every round is written to the shared checkpoint folder;
-nothing but a row count and a checksum reaches the driver."""
+nothing but a row count and a checksum reaches the driver. The centres are written too, before links join
+them: Spark can split the many links of one node only if neither side of that join is still an aggregate."""
 
 from __future__ import annotations
 
@@ -14,14 +15,14 @@ from claimcast.llm.tables import saved
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("low", "high")).toDF("node", "near")
-    centre = both.groupBy("node").agg(F.least("node", F.min("near")).alias("centre"))
+    centre = saved(both.groupBy("node").agg(F.least("node", F.min("near")).alias("centre")), "centres")
     return (
         both.where("near > node").join(centre, "node").select(F.col("near").alias("high"), F.col("centre").alias("low"))
     ).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    centre = edges.groupBy("high").agg(F.min("low").alias("centre"))
+    centre = saved(edges.groupBy("high").agg(F.min("low").alias("centre")), "centres")
     moved = edges.join(centre, "high").where("low > centre").select(F.col("low").alias("high"), F.col("centre").alias("low"))
     return moved.union(centre.select("high", "centre")).distinct()
 
@@ -39,6 +40,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         if new_state == state or new_state[0] == 0:
             break
         state = new_state
-        edges = saved(_small_star(_large_star(edges)), "links")
+        edges = saved(_small_star(saved(_large_star(edges), "links")), "links")
     stars = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return stars.union(stars.select("component", "component").distinct())

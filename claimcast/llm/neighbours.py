@@ -1,13 +1,14 @@
 """Approximate nearest neighbours by cosine, through low-dimensional stable projections and kd-trees.
 
 Projected on a few random directions, a distance turns into a chi-square variable around its true value.
-Neighbours are therefore verified in the order of their projected distance, leaf by leaf of a kd-tree,
-and a query stops once the next leaf is so far that, by the chi-square distribution, a closer vector than
-the worst of its best k would lie beyond it only with a small probability.
+Neighbours are therefore verified from the nearest leaves of a kd-tree outwards, and a vector is left out once
+it projects so far away that, by the chi-square distribution, one closer than the worst of the best k would lie
+there only with a small probability. A leaf or a cell whose whole box is that far is not opened at all.
 
 Spark uses the same tree twice. Its top, fitted on a bounded sample, deals all vectors into cells. A query
 first searches its own cell; with the distance found there, the same test says which other cells it still
-has to visit. Below that, each task builds the tree of one cell, or of one of several chunks of a large one."""
+has to visit. Below that, each task builds the tree of one cell, or of one of several chunks of a large one,
+for one block of the queries that visit it."""
 
 from __future__ import annotations
 
@@ -24,14 +25,16 @@ from claimcast.llm.vectors import hashed_sample, matrix, unit, usable
 
 @dataclass(frozen=True)
 class SearchSettings:
-    projections: int = 8
+    projections: int = 32
     # Chance that a vector closer than the current k-th lies within the projected distance searched.
-    confidence: float = 0.97
+    confidence: float = 0.95
     cell_size: int = 4096
+    # Queries that one task searches a chunk for, about.
+    query_block: int = 8192
     max_cells: int = 1024
     # Vectors that the top of the tree is fitted on, at most.
     sample: int = 20_000
-    leaf: int = 64
+    leaf: int = 256
     seed: int = 5
 
 
@@ -101,32 +104,33 @@ def tree_leaves(points: np.ndarray, leaf: int) -> list[np.ndarray]:
 
 def search(
     vectors: np.ndarray, projected: np.ndarray, queries: np.ndarray, near: np.ndarray, bound: np.ndarray, k: int, ratio: float, leaf: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` most similar of ``vectors`` for each query, found in the order of projected distance:
-    their numbers (-1: none) and cosines. ``bound``: a cosine for each query that its k-th must exceed."""
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The ``k`` most similar of ``vectors`` for each query: their numbers (-1: none) and cosines, and how many
+    pairs were compared in full. ``bound``: a cosine for each query that its k-th must reach."""
     leaves = tree_leaves(projected, leaf)
-    members = np.full((len(leaves), leaf), -1)
-    for i, part in enumerate(leaves):
-        members[i, : len(part)] = part
     low, high = (np.array([f(projected[x], axis=0) for x in leaves]) for f in (np.min, np.max))
+    squares = (projected**2).sum(1)
     best, scores = np.full((len(queries), k), -1), np.full((len(queries), k), -np.inf)
-    for first in range(0, len(queries), 256):
-        rows = np.arange(first, min(first + 256, len(queries)))
-        away = box_distances(near[rows], low, high)
-        order = np.argsort(away, axis=1, kind="stable")
-        for step in range(len(leaves)):
-            leaf_now = order[rows - first, step]
-            worst = np.maximum(scores[rows, -1], bound[rows])
-            go = away[rows - first, leaf_now] <= ratio * np.maximum(2 - 2 * worst, 0) + 1e-12
-            rows, leaf_now = rows[go], leaf_now[go]
-            if not len(rows):
-                break
-            found = members[leaf_now]
-            cosines = np.where(found >= 0, (vectors[found] * queries[rows, None]).sum(2), -np.inf)
-            both, all_scores = np.concatenate([best[rows], found], axis=1), np.concatenate([scores[rows], cosines], axis=1)
+    compared = 0
+    # Queries that project near each other go through the leaves together.
+    for block in tree_leaves(near, 256):
+        away = box_distances(near[block], low, high)
+        for at in np.argsort(away.sum(0), kind="stable"):
+            reach = ratio * np.maximum(2 - 2 * np.maximum(scores[block, -1], bound[block]), 0) + 1e-9
+            going = away[:, at] <= reach
+            rows, members = block[going], leaves[at]
+            apart = (near[rows] ** 2).sum(1)[:, None] + squares[members] - 2 * near[rows] @ projected[members].T
+            row, member = np.nonzero(apart <= reach[going, None])
+            compared += len(row)
+            cosines = np.full(apart.shape, -np.inf)
+            cosines[row, member] = (vectors[members[member]] * queries[rows[row]]).sum(1)
+            better = (cosines > -np.inf).any(1) & (cosines.max(1, initial=-np.inf) >= scores[rows, -1])
+            rows, cosines = rows[better], cosines[better]
+            both = np.concatenate([best[rows], np.where(cosines > -np.inf, members, -1)], axis=1)
+            all_scores = np.concatenate([scores[rows], cosines], axis=1)
             top = np.lexsort((both, -all_scores), axis=1)[:, :k]
             best[rows], scores[rows] = np.take_along_axis(both, top, 1), np.take_along_axis(all_scores, top, 1)
-    return best, scores
+    return best, scores, compared
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, settings: SearchSettings = SearchSettings()) -> DataFrame:
@@ -173,7 +177,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, setti
     data = located.join(chunks, ["width", "cell"]).select("width", "cell", chunk.alias("chunk"), "ids", "embedding")
     asked = queries.where(takes_part).select(F.col("vec_id").alias("query_id"), "embedding", width).distinct()
     asked = saved(asked.withColumn("home", cell("embedding")), "search_queries")
-    key = ["width", "cell", "chunk"]
+    key = ["width", "cell", "chunk", "block"]
 
     def visit(wanted: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         if not len(wanted) or not len(there):
@@ -181,7 +185,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, setti
         there = there.assign(first=[x[0] for x in there["ids"]]).sort_values("first")
         points, looked_for = unit(matrix(there["embedding"])), unit(matrix(wanted["embedding"]))
         # One more than k, for the query itself may be among them.
-        found, scores = search(
+        found, scores, _ = search(
             points, project(points), looked_for, project(looked_for), wanted["bound"].to_numpy(), k + 1, ratio, settings.leaf
         )
         ids, out = there["ids"].tolist(), []
@@ -190,14 +194,20 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, setti
             out += [(query, i, -s) for s, i in sorted(near)[:k]]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
-    def visited(wanted: DataFrame) -> DataFrame:
-        return wanted.groupBy(key).cogroup(data.groupBy(key)).applyInPandas(visit, "query_id long, vec_id long, score double")
+    def visited(wanted: DataFrame, visits: DataFrame) -> DataFrame:
+        """``visits``: the ``width, cell`` of every visit, from which follows how many blocks of queries a cell gets."""
+        blocks = visits.groupBy("width", "cell").agg(F.ceil(F.count(F.lit(1)) / settings.query_block).cast("int").alias("blocks"))
+        blocks = saved(blocks, "search_blocks")
+        asking = wanted.join(blocks, ["width", "cell"]).withColumn("block", F.pmod(F.xxhash64("query_id"), F.col("blocks")).cast("int"))
+        there = data.join(blocks, ["width", "cell"]).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        grouped = asking.drop("blocks").groupBy(key).cogroup(there.drop("blocks").groupBy(key))
+        return grouped.applyInPandas(visit, "query_id long, vec_id long, score double")
 
     # First each query's own cell (one chunk of it), whose k-th cosine bounds the rest of the search.
     at_home = asked.join(chunks.withColumnRenamed("cell", "home"), ["width", "home"]).select(
         "query_id", "embedding", "width", F.col("home").alias("cell"), F.pmod(F.hash("query_id"), F.col("chunks")).alias("chunk"), F.lit(-1.0).alias("bound")
     )
-    home_found = saved(visited(at_home), "search_home")
+    home_found = saved(visited(at_home, at_home), "search_home")
     bounds = home_found.groupBy("query_id").agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).otherwise(-1.0).alias("bound"))
 
     @F.pandas_udf("array<int>")
@@ -211,15 +221,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, setti
                 out[i] = np.flatnonzero(near).astype(np.int32)
         return pd.Series(out)
 
+    asked = asked.join(bounds, "query_id", "left").withColumn("bound", F.coalesce("bound", F.lit(-1.0)))
+    asked = saved(asked.withColumn("cells", cells_to_visit("embedding", "bound")), "search_visits")
     onward = (
-        asked.join(bounds, "query_id", "left")
-        .withColumn("bound", F.coalesce("bound", F.lit(-1.0)))
-        .withColumn("cell", F.explode(cells_to_visit("embedding", "bound")))
+        asked.withColumn("cell", F.explode("cells"))
         .join(chunks, ["width", "cell"])
         .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .where((F.col("cell") != F.col("home")) | (F.col("chunk") != F.pmod(F.hash("query_id"), F.col("chunks"))))
         .select("query_id", "embedding", "width", "cell", "chunk", "bound")
     )
-    found = home_found.union(visited(onward)).distinct()
+    found = home_found.union(visited(onward, asked.select("width", F.explode("cells").alias("cell")))).distinct()
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -67,3 +67,37 @@ def test_nearest_neighbours_recall(vectors):
             total += 5
     assert hits / total >= 0.9
     assert neighbours.nearest_neighbours(table.limit(0), queries.limit(0)).count() == 0
+
+
+def test_unlike_vectors_with_one_id_keep_their_own_links(spark):
+    # Made-up vectors along three axes: the two rows with id 7 are unlike, and only one has a near copy.
+    rows = [(7, [1.0, 0.0, 0.0], 1), (7, [0.0, 1.0, 0.0], 1), (8, [1.0, 0.01, 0.0], 1), (9, [1.0, 0.02, 0.0], 1), (3, [0.0, 0.0, 1.0], 1)]
+    got = embedding_dedup.link_embeddings(spark.createDataFrame(rows, SCHEMA), 0.93).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(3, 0, 3), (7, 0, 7), (7, 2, 7), (8, 2, 7), (9, 2, 7)]
+
+
+def test_pairs_far_apart_along_a_few_directions_are_left_out_rightly():
+    random = np.random.default_rng(4)
+    points = random.standard_normal((600, 48))
+    points[300:] = points[:300] + random.uniform(0, 0.6, (300, 1)) * random.standard_normal((300, 48))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    left, right = embedding_dedup.bounding_factors(points, np.sqrt(2 - 2 * 0.93))
+    exact = points @ points.T >= 0.93
+    assert (left @ right.T >= 0).mean() < embedding_dedup.DENSE
+    assert (embedding_dedup.close_pairs(points, points, left, right, 0.93) == exact).all()
+    # Each point itself, and both directions of some, not all, of the 300 pairs.
+    assert 700 < exact.sum() < 1200
+
+
+def test_search_stops_before_most_vectors_are_compared():
+    random = np.random.default_rng(6)
+    points = random.standard_normal((6000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    settings, queries = neighbours.SearchSettings(), points[::50]
+    projected = points @ random.standard_normal((64, settings.projections))
+    ratio = neighbours.chi_square_quantile(settings.confidence, settings.projections)
+    found, scores, compared = neighbours.search(points, projected, queries, projected[::50], np.full(len(queries), -1.0), 6, ratio, settings.leaf)
+    exact = -np.sort(-(queries @ points.T), axis=1)[:, :6]
+    assert (found[:, 0] == np.arange(0, 6000, 50)).all()
+    assert (scores >= exact[:, -1:] - 1e-9).mean() >= 0.9
+    assert compared <= len(queries) * len(points) / 2
