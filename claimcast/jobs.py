@@ -18,7 +18,7 @@ from claimcast.functions.dates import days_between as days_between_expr
 from claimcast.functions.dates import start_dow, start_month
 from claimcast.functions.premium import threshold_flag
 from claimcast.functions.premium import written_premium as written_premium_expr
-from claimcast.ml import backtest, models
+from claimcast.ml import backtest, calibration, explanations, models
 from claimcast.ml.encoding import CLAIMS, ENDORSEMENT, SPECS, MatrixSpec, category_levels, collected_levels, matrix_long, one_hot_long
 from claimcast.ml.evaluation import holdout_metrics, threshold_metrics
 from claimcast.ml.split import split_label
@@ -26,7 +26,7 @@ from claimcast.operators import cleaning, restatements
 from claimcast.operators.ordering import number_rows_in_policy
 from claimcast.operators.policy_facts import policy_facts
 from claimcast.operators.tiers import code_counts, code_groups, code_volume, volume_tiers
-from claimcast.plans import outcomes, preprocess, reports
+from claimcast.plans import households, outcomes, preprocess, reports
 from claimcast.plans import terms as term_history
 from claimcast.plans.scoring import attach_scores
 from claimcast.schema import AMOUNT_COLUMNS, CLAIMS_CATEGORICAL, LEDGER_COLUMNS, LOADED_AT
@@ -340,6 +340,11 @@ def agency_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.agency_loss_ratio(_raw(spark, data_dir))
 
 
+def linked_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policies that share garaging addresses, and the claims on the others before each one started."""
+    return households.linked_policies(_cleaned(spark, data_dir))
+
+
 # Restatements ----------------------------------------------------------------------------------
 
 
@@ -557,6 +562,20 @@ def threshold_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.union_all([threshold_metrics(scored, name) for name, scored in _held_out_scores(spark, data_dir).items()])
 
 
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features raised or lowered each policy's scores, and by how much."""
+    policies = _policy_table(spark, data_dir)
+    fitted = _models(spark, data_dir, policies=policies)
+    return reports.union_all([explanations.explain(policies, m) for m in fitted.values()])
+
+
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' scores with the share of policies that have the event at such a score."""
+    policies = _policy_table(spark, data_dir)
+    fitted = _models(spark, data_dir, policies=policies)
+    return reports.union_all([calibration.calibrated_scores(policies, m) for m in fitted.values()])
+
+
 def rescore_with_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores the restated ledger's policies with the models and vocabulary fitted on the original
     ledger, without retraining."""

@@ -31,6 +31,7 @@ class FittedModel:
     features: list[str]
     search: list[dict]
     train_policies: int
+    folder: str
 
     @property
     def best(self) -> dict:
@@ -60,7 +61,7 @@ def fit_model(
     fitted.write().overwrite().save(f"{folder}/model")
     meta = {"features": names, "search": search, "train_policies": vectors.count(), "levels": levels}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").text(f"{folder}/meta")
-    return FittedModel(spec, fitted, levels, names, search, meta["train_policies"])
+    return FittedModel(spec, fitted, levels, names, search, meta["train_policies"], folder)
 
 
 def load_model(spark: SparkSession, spec: MatrixSpec, folder: str) -> FittedModel | None:
@@ -70,7 +71,7 @@ def load_model(spark: SparkSession, spec: MatrixSpec, folder: str) -> FittedMode
     except AnalysisException:
         return None
     model = GBTClassificationModel.load(f"{folder}/model")
-    return FittedModel(spec, model, meta["levels"], meta["features"], meta["search"], meta["train_policies"])
+    return FittedModel(spec, model, meta["levels"], meta["features"], meta["search"], meta["train_policies"], folder)
 
 
 def fit_models(
