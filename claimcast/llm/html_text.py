@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimcast.llm.vectors import hashed_sample
 from claimcast.ml.boosting import BoostedTrees, fit_trees
 
 # What may stand in a head. Its end tag is optional: anything else, text included, ends it.
@@ -267,11 +268,12 @@ def made_up_layouts(paragraphs: list[str], pages: int, seed: int = 7) -> Iterato
 
 
 def train_extractor(pages: DataFrame, sample_pages: int = 300, layouts: int = 1000, trees: int = 60) -> BoostedTrees:
-    """Trains on at most ``sample_pages`` pages' paragraphs (the first by a hash of the page), in
-    ``layouts`` made-up layouts."""
+    """Trains on at most ``sample_pages`` pages' paragraphs (the first by a hash of the page, copies counted
+    once), in ``layouts`` made-up layouts. Only the chosen pages' paragraphs reach the driver."""
     texts = F.regexp_extract_all("html", F.lit(r"<p[^>]*>([^<]{20,2000})"), F.lit(1))
-    chosen = pages.where("html is not null").select(F.xxhash64("html").alias("h"), F.slice(texts, 1, 20).alias("texts"))
-    sample = chosen.orderBy("h").limit(sample_pages).collect()
+    chosen = hashed_sample(pages.where("html is not null").select("html"), "html", sample_pages)
+    paragraphs_of = chosen.groupBy(F.xxhash64("html").alias("h")).agg(F.first(F.slice(texts, 1, 20)).alias("texts"))
+    sample = sorted(paragraphs_of.collect(), key=lambda row: row["h"])
     paragraphs = [html.unescape(t) for row in sample for t in row["texts"]] or ["Text of a page."]
     tables, labels = [], []
     for page in made_up_layouts(paragraphs, layouts):

@@ -1,4 +1,4 @@
-"""What the jobs on embeddings share: which vectors count, and sums in a fixed order."""
+"""What jobs on embeddings share: which vectors count, their lengths, and samples of wide rows."""
 
 from __future__ import annotations
 
