@@ -1,11 +1,12 @@
 """Policies linked by address, on rows made up for the test and against a recursive query."""
 
 import datetime
+import random
+
+import duckdb
 
-from claimcast import jobs
 from claimcast.operators.components import connected_components
 from claimcast.plans.households import LINKED_POLICIES_SQL, linked_policies
-from tests.helpers import rows_of, sql_rows
 
 SCHEMA = "policy_id long, garaging_address string, garaging_address_2 string, garaging_city string, policy_start_date date, claim_date_of_loss date"
 
@@ -39,5 +40,15 @@ def test_long_chains_and_stars_are_one_component(spark):
     assert got == {i: 100 for i in range(100, 181)} | {i: 500 for i in range(500, 560)}
 
 
-def test_households_match_sql(spark, small_dir, duck):
-    assert rows_of(jobs.linked_policies(spark, small_dir)) == sql_rows(duck, LINKED_POLICIES_SQL)
+def test_households_match_sql(spark):
+    # Made-up policies, a few of which share each address.
+    pick = random.Random(8)
+    maybe_day = lambda: day(pick.randint(1, 28)) if pick.random() < 0.7 else None
+    rows = [(pick.randint(0, 150), f"{pick.randint(1, 140)} Elm St", None, "Miami", maybe_day(), maybe_day()) for _ in range(220)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    db = duckdb.connect()
+    db.execute("CREATE TABLE policy_txns (" + SCHEMA.replace("long", "bigint").replace("string", "varchar") + ")")
+    db.executemany("INSERT INTO policy_txns VALUES (?, ?, ?, ?, ?, ?)", rows)
+    got = sorted(map(tuple, linked_policies(table).collect()))
+    assert got == sorted(db.execute(LINKED_POLICIES_SQL).fetchall())
+    assert len(got) > 50 and sum(r[3] for r in got) > 50
