@@ -18,7 +18,7 @@ from claimcast.functions.dates import days_between as days_between_expr
 from claimcast.functions.dates import start_dow, start_month
 from claimcast.functions.premium import threshold_flag
 from claimcast.functions.premium import written_premium as written_premium_expr
-from claimcast.ml import backtest, calibration, explanations, models
+from claimcast.ml import backtest, calibration, explanations, models, retraining
 from claimcast.ml.encoding import CLAIMS, ENDORSEMENT, SPECS, MatrixSpec, category_levels, collected_levels, matrix_long, one_hot_long
 from claimcast.ml.evaluation import holdout_metrics, threshold_metrics
 from claimcast.ml.split import split_label
@@ -584,6 +584,30 @@ def rescore_with_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_table(spark, scores, "restated_scores", data_dir)
 
 
+def retrain_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits both models anew on the ledger as it stands now, restatements and exported records included, and
+    compares them with those fitted on the stored ledger. The better ones are used from then on by
+    :func:`score_current_ledger`."""
+    policies = stored(preprocess.policy_table(_current_ledger(spark, data_dir)), "policy_table")
+    return retraining.retrain(policies, _models(spark, data_dir), job_folder(spark, "retrained_models"), _decisions(spark, data_dir))
+
+
+def score_current_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' scores for every policy of the ledger as it stands now, by the models that the latest
+    retraining chose, or by those fitted on the stored ledger if there was none."""
+    fitted = retraining.decided_models(spark, _decisions(spark, data_dir)) or _models(spark, data_dir)
+    return _scores(spark, stored(preprocess.policy_table(_current_ledger(spark, data_dir)), "policy_table"), fitted)
+
+
+def _current_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The restated ledger and the accepted records of all export files."""
+    return restated_ledger(spark, data_dir).select(*LEDGER_COLUMNS).union(_exported_rows(spark, data_dir))
+
+
+def _decisions(spark: SparkSession, data_dir: str) -> str:
+    return job_folder(spark, "model_decisions", _run_key(data_dir))
+
+
 # Streaming -------------------------------------------------------------------------------------
 
 
