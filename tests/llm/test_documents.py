@@ -313,3 +313,15 @@ def test_mix_and_packed_sequences_take_the_sources_in_turn(spark):
         sequences[r.sequence_id].add(source[r.doc_id])
     full = sum(len(s) == len(share) for s in sequences.values())
     assert full >= 0.8 * len(sequences)
+
+
+def test_no_template_is_confirmed_without_a_telling_word():
+    for texts in licenses.TEMPLATES.values():
+        for text in texts:
+            words = text.lower().replace(",", "").split()
+            pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:])} | {words[-1]})
+            telling = licenses.telling_words([pairs], 0.7)
+            left = [p for p in pairs if not set(p.split()) & set(telling)]
+            assert telling and len(left) / len(pairs) < 0.7
+    # A window needs 70 of 100 different words here: without any 31 of them it has too few.
+    assert len(licenses.telling_words([[f"w{i}" for i in range(100)]], 0.7)) == 31
