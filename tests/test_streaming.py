@@ -128,3 +128,18 @@ def test_older_restatement_never_replaces_a_newer_one(spark, small_dir):
     stream_jobs.start_merged_ledger(ledger, folder)
     stream_jobs.run_restatement_merge(replay.arrivals(spark, f"{folder}/landing", restated.schema, 1), folder)
     assert rows_of(stream_jobs.merged_ledger(spark, folder)) == rows_of(apply_restatements(ledger, restated))
+
+
+def test_slices_have_as_many_files_as_the_table_has_partitions(spark, small_dir):
+    raw = read_ledger(spark, f"{small_dir}/policy_txns.parquet").repartition(12)
+    folder = tempfile.mkdtemp(prefix="/tmp/slices-")
+    assert replay.stage_arrivals(raw, LOADED_AT, folder, slices=2) == 12
+    assert len(spark.read.parquet(folder).inputFiles()) == 24
+    assert rows_of(spark.read.parquet(folder)) == rows_of(raw)
+
+
+def test_row_keys_tell_apart_what_rows_hold(spark):
+    rows = [(None, "a", 0.0), ("a", None, 0.0), ("a", "", 0.0), ("", "a", 0.0), (None, "a", -0.0)]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    keys = [r[0] for r in df.select(cleaning.row_key(df.columns)).collect()]
+    assert len(set(keys)) == 4 and keys[0] == keys[4]
