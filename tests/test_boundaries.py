@@ -10,8 +10,10 @@ from claimcast.functions.premium import threshold_flag, written_premium
 from claimcast.functions.dates import parse_mdy_date
 from claimcast.functions.tiers import equal_width_tier
 from claimcast.operators import cleaning
+from claimcast.plans import reports
 from claimcast.plans.preprocess import first_per_policy, term_table
-from claimcast.schema import LEDGER_COLUMNS, STORED_SCHEMA
+from claimcast.schema import LEDGER_COLUMNS, LOADED_AT, STORED_SCHEMA
+from claimcast.sources.ledger import read_ledger
 
 
 def D(md, year=2018):
@@ -192,3 +194,12 @@ def test_cleaning_steps(spark):
     assert [r[0] for r in cleaning.cast_to_int(amounts).collect()] == [2, -2, 0, 0]
     assert cleaning.normalize_name("Flagged For Non-Renewal") == "flagged_for_non-renewal"
     assert cleaning.normalize_name("A  B") == "a__b"
+
+
+def test_duplicate_report_reads_the_ledger_once(spark, small_dir):
+    raw = read_ledger(spark, f"{small_dir}/policy_txns.parquet")
+    report = reports.duplicate_report(raw)
+    assert report._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    columns = [c for c in raw.columns if c != LOADED_AT]
+    expected = (raw.count(), raw.distinct().count(), raw.select(*columns).distinct().count(), raw.where("policy_id IS NULL").count())
+    assert tuple(report.first()) == expected
