@@ -8,7 +8,7 @@ import numpy as np
 
 from pyspark.sql import functions as F
 
-from claimcast import jobs
+from claimcast import jobs, session
 from claimcast.ml import models
 from claimcast.ml.boosting import fit_trees
 from claimcast.ml.encoding import CLAIMS, SPECS, collected_levels, feature_names, feature_vector
@@ -114,3 +114,13 @@ def test_selected_features_are_those_of_the_fitted_models(spark, small_dir):
     levels = collected_levels(jobs._vocabulary(jobs._policy_table(spark, small_dir)))
     want = {(name, f) for name, spec in SPECS.items() for f in feature_names(spec, levels)}
     assert sorted(map(tuple, jobs.select_features(spark, small_dir).collect())) == sorted(want)
+
+
+def test_rows_are_spread_by_the_values_they_expand_into(spark, small_dir, monkeypatch):
+    whole = jobs.one_hot(spark, small_dir)
+    monkeypatch.setattr(session, "VALUES_PER_TASK", 1000)
+    levels = jobs.category_vocabulary(spark, small_dir).where("matrix = 'claims'").count()
+    parts = jobs.one_hot(spark, small_dir)
+    assert parts.count() == whole.count()
+    assert parts.rdd.getNumPartitions() >= parts.count() / 1000
+    assert levels * parts.select("policy_id").distinct().count() == parts.count()
