@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from claimcast.functions.buckets import age_bucket, city_bucket, prior_insurer_group
 from claimcast.functions.dates import start_dow, start_month
 from claimcast.functions.premium import written_premium
-from claimcast.ml.encoding import MatrixSpec, category_levels, collected_levels, feature_vector
+from claimcast.ml.encoding import MatrixSpec, category_levels, collected_levels, feature_names, feature_vector
 from claimcast.ml.evaluation import holdout_metrics
 from claimcast.ml.search import random_search
 from claimcast.plans.preprocess import first_per_policy, is_eligible_term
 from claimcast.plans.terms import history_rows, terms_as_of_start
 from claimcast.schema import ENDORSEMENT_CATEGORICAL, ENDORSEMENT_NUMERIC
-from claimcast.session import stored
+from claimcast.session import spread, stored
 from claimcast.settings import DEFAULT_SETTINGS, ScoringSettings
 
 HISTORY = ("known_claims", "known_endorsements", "known_addresses", "days_since_loss")
@@ -81,7 +81,7 @@ def backtest_by_year(terms: DataFrame, settings: ScoringSettings = DEFAULT_SETTI
     def test(spec: MatrixSpec, setting: dict, year: int) -> tuple:
         train = terms.where(F.col("year") < year)
         levels = levels_of(train)
-        vectors = stored(feature_vector(train, spec, levels), "backtest_vectors")
+        vectors = spread(stored(feature_vector(train, spec, levels), "backtest_vectors"), len(feature_names(spec, levels)))
         trees = GBTClassifier(maxIter=setting["max_iter"], stepSize=setting["step_size"], maxDepth=setting["max_depth"], seed=settings.search_seed, checkpointInterval=10)
         scored = trees.fit(vectors).transform(feature_vector(terms.where(F.col("year") == year), spec, levels))
         p = vector_to_array("probability")[1]
