@@ -124,3 +124,20 @@ def test_rows_are_spread_by_the_values_they_expand_into(spark, small_dir, monkey
     assert parts.count() == whole.count()
     assert parts.rdd.getNumPartitions() >= parts.count() / 1000
     assert levels * parts.select("policy_id").distinct().count() == parts.count()
+
+
+def test_rows_of_a_single_row_group_are_dealt_among_tasks(spark, tmp_path, monkeypatch):
+    spark.range(4000).withColumnRenamed("id", "policy_id").coalesce(1).write.parquet(str(tmp_path / "t"))
+    monkeypatch.setattr(session, "VALUES_PER_TASK", 2000)
+    small = {"spark.sql.files.maxPartitionBytes": "512", "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        rows = spark.read.parquet(str(tmp_path / "t"))
+        # A scan of many partitions, of which one has all rows.
+        assert rows.rdd.getNumPartitions() > 8 and max(map(len, rows.rdd.glom().collect())) == 4000
+        assert max(map(len, session.spread(rows, 4).rdd.glom().collect())) < 1000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
