@@ -325,3 +325,13 @@ def test_no_template_is_confirmed_without_a_telling_word():
             assert telling and len(left) / len(pairs) < 0.7
     # A window needs 70 of 100 different words here: without any 31 of them it has too few.
     assert len(licenses.telling_words([[f"w{i}" for i in range(100)]], 0.7)) == 31
+
+
+def test_all_ordinary_text_trains_the_license_classifier(spark):
+    rows = [(i, prose(i, 150) + (" open software" if i % 2 else ""), "s") for i in range(4000)]
+    rows += [(5000, None, "s"), (5001, "Released under the MIT License", "s")]
+    pairs = [["permission is", "is hereby", "hereby granted"], ["this software", "software and"]]
+    settings = licenses.ScanSettings()
+    found = licenses.ordinary_text(docs_of(spark, rows), pairs, licenses.sign_list(pairs), settings).collect()
+    # Three pieces of each text, the last one with the added words; the notice is left out.
+    assert {(tuple(r.signs), r.pieces) for r in found} == {((), 10000), (("software",), 2000)}
