@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimcast import jobs
+from claimcast.operators import ordering
 from claimcast.plans.oracle_sql import ORACLES
+from claimcast.sources.ledger import read_ledger
 from tests.helpers import rows_of, sql_rows
 
 FORCED = {
@@ -51,6 +53,25 @@ def test_hot_policy(spark, hot_dir, forced, name):
     assert rows_of(getattr(jobs, name)(spark, hot_dir)) == sql_rows(con, ORACLES[name])
 
 
+def test_sorted_ledger_shuffles_rows_once_and_cuts_a_hot_policy(spark, hot_dir, monkeypatch):
+    monkeypatch.setattr(ordering, "POLICY_ROWS", 50)
+    con = duckdb.connect()
+    con.sql(f"CREATE VIEW policy_txns AS SELECT * FROM '{hot_dir}/policy_txns.parquet'")
+    assert rows_of(jobs.sort_ledger(spark, hot_dir)) == sql_rows(con, ORACLES["sort_ledger"])
+    ordered = ordering.ordered_ledger(read_ledger(spark, f"{hot_dir}/policy_txns.parquet"))
+    plan = ordered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rangepartitioning") == 1 and "hashpartitioning" not in plan
+    rows = [(r["policy_id"], r["policy_transaction_date"] is None, str(r["policy_transaction_date"]), r["row_in_policy"]) for r in ordered.collect()]
+    assert rows == sorted(rows)
+    # Rows of one policy in several partitions.
+    parts = ordered.where("policy_id = 0").select(F.spark_partition_id()).distinct()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert parts.count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_hot_policy_is_split(spark, hot_dir, forced):
     """Without merging of small partitions, the join of term rows and facts splits the hot policy."""
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
