@@ -130,6 +130,18 @@ def test_older_restatement_never_replaces_a_newer_one(spark, small_dir):
     assert rows_of(stream_jobs.merged_ledger(spark, folder)) == rows_of(apply_restatements(ledger, restated))
 
 
+def test_restatements_never_rewrite_the_rest_of_the_ledger(spark, small_dir):
+    ledger = read_ledger(spark, f"{small_dir}/policy_txns.parquet")
+    restated = read_restatements(spark, f"{small_dir}/policy_restatements.parquet")
+    folder = tempfile.mkdtemp(prefix="/tmp/restated-")
+    files = replay.stage_arrivals(restated, "restated_at", f"{folder}/landing", slices=3)
+    stream_jobs.start_merged_ledger(ledger, folder)
+    stream_jobs.run_restatement_merge(replay.arrivals(spark, f"{folder}/landing", restated.schema, files), folder)
+    written = spark.read.option("recursiveFileLookup", True).schema("policy_id long, restatement_id long, as_of timestamp").parquet(folder)
+    # The landing folder has no as_of.
+    assert written.where("restatement_id is null and as_of is not null").count() == ledger.count()
+
+
 def test_slices_have_as_many_files_as_the_table_has_partitions(spark, small_dir):
     raw = read_ledger(spark, f"{small_dir}/policy_txns.parquet").repartition(12)
     folder = tempfile.mkdtemp(prefix="/tmp/slices-")
