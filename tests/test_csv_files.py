@@ -8,9 +8,13 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from claimcast import jobs
+from claimcast.operators import cleaning
 from claimcast.operators.cleaning import clean_ledger
+from claimcast.schema import LEDGER_COLUMNS
+from claimcast.sources import csv_files
 from claimcast.sources.csv_files import read_csv_strings, read_written_csv, write_csv
 from claimcast.sources.ledger import read_ledger
+from tests.helpers import rows_of
 
 
 def test_text_columns_of_a_written_file(spark):
@@ -60,3 +64,22 @@ def test_ledger_from_a_csv_file_leads_to_the_term_table(spark, tmp_path):
     assert set(rows) == {1, 2} and rows[1].garaging_address == "1 Main St, Apt 2" and rows[1].written_premium_total is None
     assert rows[2].transaction_type == "Renewal " and rows[2].flagged_for_non_renewal == 1 and rows[2].policy_start_date == date(2018, 1, 5)
     assert [(r.policy_id, r.transaction_type) for r in jobs.term_table(spark, str(tmp_path)).collect()] == [(1, "new business")]
+
+
+def test_written_files_stay_small_enough_for_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 10)
+    rows = spark.range(95).coalesce(1)
+    csv_files.write_csv(rows, str(tmp_path / "t"))
+    back = csv_files.read_written_csv(spark, str(tmp_path / "t"), rows.schema)
+    assert len(back.inputFiles()) == 10 and sorted(r[0] for r in back.collect()) == list(range(95))
+
+
+def test_distinct_rows_shuffles_only_rows_that_may_have_copies(spark, small_dir, monkeypatch):
+    ledger = read_ledger(spark, f"{small_dir}/policy_txns.parquet")
+    twice = ledger.union(ledger.limit(100))
+    want = rows_of(cleaning.dedup_rows(twice, LEDGER_COLUMNS))
+    found = cleaning.distinct_rows(twice)
+    assert rows_of(found) == want
+    assert found._jdf.queryExecution().executedPlan().toString().count("LeftAnti, BuildRight") >= 1
+    monkeypatch.setattr(cleaning, "REPEATED_KEYS", 1)
+    assert rows_of(cleaning.distinct_rows(twice)) == want
