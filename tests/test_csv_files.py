@@ -83,3 +83,12 @@ def test_distinct_rows_shuffles_only_rows_that_may_have_copies(spark, small_dir,
     assert found._jdf.queryExecution().executedPlan().toString().count("LeftAnti, BuildRight") >= 1
     monkeypatch.setattr(cleaning, "REPEATED_KEYS", 1)
     assert rows_of(cleaning.distinct_rows(twice)) == want
+
+
+def test_only_rejected_records_are_kept_as_text(spark, tmp_path):
+    # Made-up records for the test; the second has no valid date.
+    (tmp_path / "t.csv").write_text("Policy Id,Policy Start Date\n1,1/2/2020\n2,soon\n")
+    accepted, rejected = csv_files.read_ledger_csv(spark, str(tmp_path / "t.csv"))
+    assert [tuple(r) for r in rejected.collect()] == [("bad_value", "2,soon")]
+    kept = spark.read.parquet(*accepted.inputFiles())
+    assert [(r["policy_id"], r["record"]) for r in kept.orderBy("policy_id").collect()] == [(1, None), (2, "2,soon")]
