@@ -96,6 +96,13 @@ def test_daily_activity_stream_counts(spark, small_dir):
     assert got == {(r["activity_date"], r["transaction_type"]): (r["rows"], r["policies"]) for r in want.collect()}
 
 
+def test_daily_activity_replays_only_the_columns_it_counts(spark, small_dir, monkeypatch):
+    staged, stage = [], replay.stage_arrivals
+    monkeypatch.setattr(replay, "stage_arrivals", lambda df, *a, **k: staged.append((len(df.columns), df.count())) or stage(df, *a, **k))
+    jobs.stream_daily_activity(spark, small_dir)
+    assert staged == [(5, spark.read.parquet(f"{small_dir}/policy_txns.parquet").count())]
+
+
 def test_flags_can_be_read_after_any_batch_and_batches_may_run_again(spark, small_dir):
     raw = read_ledger(spark, f"{small_dir}/policy_txns.parquet")
     half = raw.select(F.percentile_approx(F.unix_micros(LOADED_AT), 0.5)).first()[0]
