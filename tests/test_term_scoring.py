@@ -5,9 +5,14 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from claimcast.operators.cleaning import clean_ledger
+from claimcast.operators.policy_facts import merged_facts, partial_facts, policy_facts
+from claimcast.operators.tiers import CODE_COLUMNS, code_counts
 from claimcast.schema import STORED_SCHEMA
+from claimcast.sources.ledger import read_ledger
 from claimcast.streaming import jobs as stream_jobs
 from claimcast.streaming import replay
+from tests.helpers import rows_of
 from tests.test_boundaries import loss, row
 
 
@@ -31,3 +36,28 @@ def test_scores_use_rows_received_so_far(spark, monkeypatch):
     assert sorted(map(tuple, scores.collect())) == [(0, 1, 0.0), (0, 2, 0.0), (1, 1, 1.0)]
     latest = stream_jobs.latest_scores(spark, folder).select("policy_id", "claim_probability")
     assert sorted(map(tuple, latest.collect())) == [(1, 1.0), (2, 0.0)]
+
+
+def test_only_what_later_batches_need_is_kept(spark, monkeypatch):
+    # A made-up ledger for the test: after its first term row, the policy has thirty rows that say the same of it.
+    at = dt.datetime(2018, 1, 5)
+    rows = [row(1, "New Business", dt.date(2018, 1, 1))] + [row(1, "Reinstatement", dt.date(2018, 1, 2 + i % 28)) for i in range(30)]
+    rows = [r | {"loaded_at": at} for r in rows]
+    ledger = spark.createDataFrame([tuple(r[f.name] for f in STORED_SCHEMA) for r in rows], STORED_SCHEMA)
+    score = lambda policies, _: policies.select("policy_id", F.lit(0.5).alias("probability"), F.lit(0).alias("prediction"))
+    monkeypatch.setattr(stream_jobs.models, "score", score)
+    folder = tempfile.mkdtemp(prefix="/tmp/scoring-")
+    ledger.coalesce(1).write.parquet(f"{folder}/landing")
+    stream_jobs.run_term_scoring(replay.arrivals(spark, f"{folder}/landing", ledger.schema, 1), {"claims": None, "endorsement": None}, f"{folder}/out")
+    # The term row, what all rows say of the policy, and the scores.
+    assert spark.read.option("recursiveFileLookup", True).schema("policy_id long").parquet(f"{folder}/out").where("policy_id is not null").count() == 3
+
+
+def test_facts_of_parts_are_those_of_the_whole_ledger(spark, small_dir):
+    cleaned = clean_ledger(read_ledger(spark, f"{small_dir}/policy_txns.parquet"))
+    later = F.col("policy_transaction_date") >= F.lit(dt.date(2018, 6, 1))
+    parts = [partial_facts(cleaned.where(p), CODE_COLUMNS) for p in (F.coalesce(later, F.lit(False)), ~F.coalesce(later, F.lit(False)))]
+    both = parts[0].union(parts[1])
+    assert all(p.count() for p in parts) and both.count() < cleaned.count()
+    assert rows_of(merged_facts(both)) == rows_of(policy_facts(cleaned))
+    assert rows_of(code_counts(both, "agency_code")) == rows_of(code_counts(cleaned, "agency_code"))
